@@ -1,0 +1,63 @@
+"""Runs reference SQL in DuckDB over the Parquet tables and compares results."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["card_history", "feed_lines", "point_store", "drift_rules", "feature_roles"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if hasattr(v, "item") and not hasattr(v, "__len__"):
+        v = v.item()
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    return v
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, str(round(v, 6)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b, tol):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, sql: str, data_dir: str, tol: float = 1e-9) -> None:
+    got = spark_df.toPandas()
+    want = duck(data_dir).execute(sql).df()
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    g = sorted((tuple(_norm(v) for v in r) for r in got.itertuples(index=False)), key=_key)
+    w = sorted((tuple(_norm(v) for v in r) for r in want.itertuples(index=False)), key=_key)
+    assert len(g) == len(w), (len(g), len(w))
+    for a, b in zip(g, w):
+        assert all(_close(x, y, tol) for x, y in zip(a, b)), (a, b)
