@@ -82,7 +82,7 @@ def typed_columns(fields: Column) -> list[Column]:
     """The 31 typed transaction columns from a 31-field array."""
     out = []
     for i, c in enumerate(C.TRANSACTION_COLUMNS):
-        x = parse_decimal(F.element_at(fields, i + 1))
+        x = parse_decimal(F.try_element_at(fields, F.lit(i + 1)))
         out.append((label_from_number(x) if c == C.LABEL else x).alias(c))
     return out
 
