@@ -163,9 +163,11 @@ def discrete_quantiles(long_df: DataFrame, probs: list[float], **kw) -> dict[tup
     return {(k, p): got.get((k, r)) for (k, p), r in targets.items()}
 
 
-def interpolated_quantiles(long_df: DataFrame, probs: list[float], **kw) -> dict[tuple[str, float], float | None]:
+def interpolated_quantiles(
+    long_df: DataFrame, probs: list[float], counts: dict[str, int] | None = None, **kw
+) -> dict[tuple[str, float], float | None]:
     """Linear interpolation at 0-based position p (n - 1) for each key and p."""
-    counts = key_counts(long_df)
+    counts = counts if counts is not None else key_counts(long_df)
     plan = {}
     for k, n in counts.items():
         for p in probs:

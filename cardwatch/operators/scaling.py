@@ -18,6 +18,7 @@ class MinMaxModel:
     features: list[str]
     mins: list[float | None]
     maxs: list[float | None]
+    n_rows: int | None = None
 
     def scaled(self) -> Column:
         parts = []
@@ -50,14 +51,18 @@ class MinMaxModel:
         return MinMaxModel.from_json(spark.read.json(path).collect()[0]["model"])
 
 
-def fit_minmax(df: DataFrame, features: list[str]) -> MinMaxModel:
-    """Per-feature min and max in one aggregation (null and NaN ignored)."""
-    aggs = []
+def fit_minmax(df: DataFrame, features: list[str], with_count: bool = False) -> MinMaxModel:
+    """Per-feature min and max in one aggregation (null and NaN ignored); with
+    ``with_count`` the same pass also counts the rows."""
+    aggs = [F.count("*").alias("__n")]
     for c in features:
         x = nan_to_null(F.col(c).cast("double"))
         aggs += [F.min(x).alias(f"lo_{c}"), F.max(x).alias(f"hi_{c}")]
     row = df.agg(*aggs).collect()[0]
-    return MinMaxModel(list(features), [row[f"lo_{c}"] for c in features], [row[f"hi_{c}"] for c in features])
+    return MinMaxModel(
+        list(features), [row[f"lo_{c}"] for c in features], [row[f"hi_{c}"] for c in features],
+        int(row["__n"]) if with_count else None,
+    )
 
 
 def minmax_by_group(df: DataFrame, features: list[str], group: str, out: str = "scaled") -> DataFrame:
