@@ -72,17 +72,17 @@ METRIC_SINK_SQL = f"""WITH {_FEED_VERDICTS}
 SELECT batch_id, file_name, line_no, {_POINT_COLS} FROM feed_verdicts"""
 
 POINT_STORE_COMPACT_SQL = """SELECT measurement, approach, point_time,
-       arg_max("Amount", (written_at, is_anomaly, "Amount")) AS "Amount",
-       arg_max("Class", (written_at, is_anomaly, "Amount")) AS "Class",
-       max_by(is_anomaly, (written_at, is_anomaly, "Amount")) AS is_anomaly,
+       arg_max_null("Amount", (written_at, is_anomaly, "Amount")) AS "Amount",
+       arg_max_null("Class", (written_at, is_anomaly, "Amount")) AS "Class",
+       arg_max_null(is_anomaly, (written_at, is_anomaly, "Amount")) AS is_anomaly,
        max(written_at) AS written_at
 FROM point_store GROUP BY measurement, approach, point_time"""
 
 POINT_STORE_MERGE_SQL = f"""WITH {_FEED_VERDICTS},
 new_points AS (
   SELECT measurement, approach, point_time,
-         arg_max("Amount", (batch_id, line_no)) AS "Amount", arg_max("Class", (batch_id, line_no)) AS "Class",
-         arg_max(is_anomaly, (batch_id, line_no)) AS is_anomaly,
+         arg_max_null("Amount", (batch_id, line_no)) AS "Amount", arg_max_null("Class", (batch_id, line_no)) AS "Class",
+         arg_max_null(is_anomaly, (batch_id, line_no)) AS is_anomaly,
          TIMESTAMPTZ '2026-03-10 00:00:00+00' AS written_at, 'new' AS source
   FROM (SELECT batch_id, line_no, {_POINT_COLS} FROM feed_verdicts)
   GROUP BY measurement, approach, point_time
