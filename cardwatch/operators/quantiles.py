@@ -163,10 +163,23 @@ def discrete_quantiles(long_df: DataFrame, probs: list[float], **kw) -> dict[tup
     return {(k, p): got.get((k, r)) for (k, p), r in targets.items()}
 
 
+SMALL_EXACT = 200_000
+
+
 def interpolated_quantiles(
     long_df: DataFrame, probs: list[float], counts: dict[str, int] | None = None, **kw
 ) -> dict[tuple[str, float], float | None]:
-    """Linear interpolation at 0-based position p (n - 1) for each key and p."""
+    """Linear interpolation at 0-based position p (n - 1) for each key and p.
+
+    When the caller knows every key holds at most ``SMALL_EXACT`` values (for
+    instance one streaming micro-batch), Spark's exact ``percentile``
+    aggregate answers in a single pass; otherwise ranks are selected exactly
+    with bounded memory (``select_ranks``).
+    """
+    if counts is not None and counts and max(counts.values()) <= SMALL_EXACT:
+        rows = long_df.groupBy("key").agg(F.percentile("value", probs).alias("q")).collect()
+        got = {r["key"]: r["q"] for r in rows}
+        return {(k, p): (None if got.get(k) is None else float(got[k][i])) for k in counts for i, p in enumerate(probs)}
     counts = counts if counts is not None else key_counts(long_df)
     plan = {}
     for k, n in counts.items():
