@@ -22,6 +22,11 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
 def test_batch_verdicts_match_reference(spark, data_dir):
     v = P.feed_iqr_verdicts(spark, data_dir).select("file_name", "line_no", "batch_id", "is_anomaly")
     assert_same(v, Q.STREAM_IQR_FLAG_SQL, data_dir)

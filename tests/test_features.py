@@ -25,6 +25,11 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
 def test_split_is_stable_and_near_share(spark, data_dir):
     a = P.train_test_split(spark, data_dir)
     b = P.train_test_split(spark, data_dir).repartition(7)

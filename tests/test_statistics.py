@@ -38,15 +38,6 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
-def test_matches_reference_sql_on_odd_rows(spark, job, sql):
-    import os
-
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if False else os.path.join(
-        os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd"
-    )
-    if not os.path.isdir(odd):
-        odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd-rows table folder")
-    assert_same(job(spark, odd), sql, odd)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), sql, odd_dir)
