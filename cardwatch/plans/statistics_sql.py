@@ -244,3 +244,17 @@ SELECT r.grp, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * (hi - lo) / 50 AS bin_
        lo + (g.bin + 1) * (hi - lo) / 50 AS bin_hi, coalesce(c.n, 0) AS n
 FROM r CROSS JOIN (SELECT range AS bin FROM range(50)) g
 LEFT JOIN c ON c.grp = r.grp AND c.bin = g.bin"""
+
+
+def _flagged_profile(c: str) -> str:
+    x = _clean(c) if c != C.LABEL else f'CAST("{c}" AS DOUBLE)'
+    return (
+        f"SELECT '{c}' AS column_name, count({x}) AS n, avg({x}) AS mean, stddev_samp({x}) AS stddev, "
+        f"min({x}) AS min, max({x}) AS max, quantile_cont({x}, 0.25) AS q25, quantile_cont({x}, 0.5) AS q50, "
+        f"quantile_cont({x}, 0.75) AS q75 FROM flagged"
+    )
+
+
+PROFILE_FLAGGED_SQL = f"""WITH {FENCES_CTE},
+flagged AS (SELECT * FROM verdicts WHERE is_anomaly = 1)
+{" UNION ALL ".join(_flagged_profile(c) for c in C.TRANSACTION_COLUMNS)}"""

@@ -30,6 +30,7 @@ CASES = [
     (S.correlation_matrix, Q.CORRELATION_MATRIX_SQL),
     (S.class_correlation_rank, Q.CLASS_CORRELATION_RANK_SQL),
     (S.score_histogram, Q.SCORE_HISTOGRAM_SQL),
+    (S.profile_flagged, Q.PROFILE_FLAGGED_SQL),
 ]
 
 
@@ -41,3 +42,15 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_score_quantile_within_rank_error(spark, data_dir):
+    import math
+
+    import numpy as np
+
+    row = S.score_quantile(spark, data_dir).collect()[0]
+    v = np.sort(S.history(spark, data_dir).toPandas().Amount.dropna().to_numpy())
+    n = len(v)
+    ranks = np.flatnonzero(v == row["value"]) + 1
+    assert ranks.size and ranks.max() >= math.floor(0.98 * n) and ranks.min() <= math.ceil(1.0 * n)
