@@ -39,3 +39,17 @@ def drift_rule(spark: SparkSession, data_dir: str, rule_name: str) -> tuple[int,
         raise ValueError(f"unknown drift rule {rule_name!r}")
     r = rows[0]
     return int(r["start_batch"]), float(r["factor"]), list(r["columns"])
+
+
+def read_transactions_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+    """Transactions from CSV files with a header.
+
+    By default the 31-column schema is declared (no inference pass) and the
+    header is checked against it, so columns bind by name, not position; bad
+    numbers become null. ``infer_schema=True`` lets Spark infer the types
+    with an extra pass over the files instead.
+    """
+    reader = spark.read.option("header", True)
+    if infer_schema:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(C.transaction_schema(with_id=False)).option("enforceSchema", False).csv(path)
