@@ -3,7 +3,7 @@ import pytest
 from cardwatch.plans import batches as P
 from cardwatch.plans import batches_sql as Q
 from cardwatch.plans import feed as FP
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (P.stream_batch_scale, Q.STREAM_BATCH_SCALE_SQL),

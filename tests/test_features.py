@@ -6,7 +6,7 @@ import pytest
 from cardwatch import columns as C
 from cardwatch.plans import features as P
 from cardwatch.plans import features_sql as Q
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (P.assemble_features, Q.ASSEMBLE_FEATURES_SQL),

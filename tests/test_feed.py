@@ -2,7 +2,7 @@ import pytest
 
 from cardwatch.plans import feed as P
 from cardwatch.plans import feed_sql as Q
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (P.feed_rows, Q.STREAM_CSV_SOURCE_SQL),

@@ -2,7 +2,7 @@ import pytest
 
 from cardwatch.plans import statistics as S
 from cardwatch.plans import statistics_sql as Q
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (S.iqr_fences, Q.IQR_FENCES_SQL),
