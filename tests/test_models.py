@@ -71,3 +71,10 @@ def test_forest_and_isolation_forest_separate_fraud_at_scale(spark):
     flagged = scores.where(F.col("is_anomaly") == 1).count()
     n = scores.count()
     assert 0.009 * n <= flagged <= math.ceil(0.01 * n)
+
+
+def test_distance_histogram_covers_every_row(spark, data_dir):
+    hist = detection.distance_histogram(spark, data_dir).toPandas()
+    n = detection.centroid_distance(spark, data_dir).count()
+    assert hist.n.sum() == n
+    assert set(hist.groupby("grp").size()) == {50}
