@@ -11,14 +11,8 @@ from cardwatch.functions.numeric import nan_to_null
 PROFILE_STATS = ["n", "mean", "stddev", "min", "max"]
 
 
-def profile(df: DataFrame, cols: list[str], group_cols: list[str] | None = None) -> DataFrame:
-    """Long-form profile: one row per (group..., column) with n, mean, sample
-    stddev (null when n < 2), min and max, null and NaN ignored.
-
-    One aggregation pass computes every statistic of every column (partial
-    aggregation on the map side), then the wide row is unpivoted.
-    """
-    group_cols = group_cols or []
+def profile_aggregates(cols: list[str]) -> list:
+    """count, mean, sample stddev, min and max of each column (NaN as null)."""
     aggs = []
     for c in cols:
         x = nan_to_null(F.col(c).cast("double"))
@@ -29,7 +23,11 @@ def profile(df: DataFrame, cols: list[str], group_cols: list[str] | None = None)
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
         ]
-    wide = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+    return aggs
+
+
+def unpivot_profile(wide: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
+    """One row per (kept columns..., column) from a wide profile row."""
     packed = F.explode(
         F.array(
             *[
@@ -45,7 +43,20 @@ def profile(df: DataFrame, cols: list[str], group_cols: list[str] | None = None)
             ]
         )
     ).alias("p")
-    return wide.select(*group_cols, packed).select(*group_cols, "p.*")
+    return wide.select(*keep, packed).select(*keep, "p.*")
+
+
+def profile(df: DataFrame, cols: list[str], group_cols: list[str] | None = None) -> DataFrame:
+    """Long-form profile: one row per (group..., column) with n, mean, sample
+    stddev (null when n < 2), min and max, null and NaN ignored.
+
+    One aggregation pass computes every statistic of every column (partial
+    aggregation on the map side), then the wide row is unpivoted.
+    """
+    group_cols = group_cols or []
+    aggs = profile_aggregates(cols)
+    wide = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+    return unpivot_profile(wide, cols, group_cols)
 
 
 _CO_MOMENT_SCHEMA = (

@@ -83,17 +83,19 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles within each Class and within each IQR verdict (null its own segment)."""
+    """Profiles within each Class and within each IQR verdict (null its own
+    segment), both segmentations in one pass with grouping sets."""
     flagged = iqr_verdicts(spark, data_dir)
-    by_class = profiling.profile(
-        flagged.withColumn("segment_value", F.col(C.LABEL)), C.TRANSACTION_COLUMNS, ["segment_value"]
-    ).withColumn("segment_name", F.lit("Class"))
-    by_flag = profiling.profile(
-        flagged.withColumn("segment_value", F.col("is_anomaly")), C.TRANSACTION_COLUMNS, ["segment_value"]
-    ).withColumn("segment_name", F.lit("is_anomaly"))
-    return by_class.unionByName(by_flag).select(
-        "segment_name", F.col("segment_value").cast("int"), "column_name", *profiling.PROFILE_STATS
+    wide = flagged.groupingSets([[C.LABEL], ["is_anomaly"]], C.LABEL, "is_anomaly").agg(
+        F.grouping_id().alias("gid"), *profiling.profile_aggregates(C.TRANSACTION_COLUMNS)
     )
+    # grouping_id is 1 for the Class sets (is_anomaly rolled up), 2 for the verdict sets.
+    wide = wide.select(
+        F.when(F.col("gid") == 1, F.lit("Class")).otherwise(F.lit("is_anomaly")).alias("segment_name"),
+        F.when(F.col("gid") == 1, F.col(C.LABEL)).otherwise(F.col("is_anomaly")).cast("int").alias("segment_value"),
+        *[c for c in wide.columns if "__" in c],
+    )
+    return profiling.unpivot_profile(wide, C.TRANSACTION_COLUMNS, ["segment_name", "segment_value"])
 
 
 def profile_flagged(spark: SparkSession, data_dir: str, flagged: DataFrame | None = None) -> DataFrame:
