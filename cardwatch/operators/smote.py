@@ -33,7 +33,6 @@ def nearest_neighbours(points: DataFrame, key: str, vec_col: str, k: int, per_bu
     r of its own (any closer point must), found through the ranges that overlap
     that window.
     """
-    spark = points.sparkSession
     n = points.count()
     spans = points.select(F.posexplode(vec_col).alias("d", "x")).groupBy("d").agg(F.stddev_pop("x").alias("s")).collect()
     axis = max(spans, key=lambda r: (r["s"] or 0.0, -r["d"]))["d"]
@@ -62,7 +61,6 @@ def nearest_neighbours(points: DataFrame, key: str, vec_col: str, k: int, per_bu
     best = cand.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= k)
     out = best.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("d2", "nbr", "nvec"))).alias("nbrs"))
     pts.unpersist()
-    _ = spark
     return out
 
 
