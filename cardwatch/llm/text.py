@@ -43,10 +43,63 @@ def fold(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary"))
 
 
+def key_bitmap(keys: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bitmap of ``2**bits`` slots, set where some key's ``slot`` falls.
+
+    It lets a scan drop most rows that a later exact join would drop. Its size is
+    fixed; with more keys it only lets more rows through."""
+    slots = keys.select(slot(F.col(column), bits).alias("slot"))
+    parts = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")
+    )
+    rows = parts.toPandas()
+    out = np.zeros(max(1, (1 << bits) // 64), dtype=np.int64)
+    out[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return out.view(np.uint64)
+
+
+def slot(key: Column, bits: int) -> Column:
+    return key.bitwiseAND(F.lit((1 << bits) - 1))
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys.astype(np.uint64) & np.uint64(len(bitmap) * 64 - 1)
+    return (bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) != 0
+
+
+CHUNK = 4096
+
+
+def count_chunks(counts: np.ndarray) -> pa.RecordBatch:
+    """Rows of (chunk, counts) that ``sum_chunks`` adds up."""
+    parts = counts.astype(np.int64).reshape(-1, CHUNK)
+    used = np.flatnonzero(parts.any(axis=1))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used.astype(np.int32)), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["chunk", "counts"]
+    )
+
+
+def sum_chunks(df: DataFrame, size: int) -> np.ndarray:
+    """Add up the dense counts of all tasks; ``size`` is fixed, so the sum is small."""
+
+    def add(key, table):
+        total = np.zeros(CHUNK, dtype=np.int64)
+        for value in table["counts"]:
+            total += np.frombuffer(value.as_py(), dtype=np.int64)
+        return pa.table({"chunk": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+
+    out = np.zeros(size, dtype=np.int64)
+    for row in df.groupBy("chunk").applyInArrow(add, "chunk int, counts binary").toLocalIterator():
+        out[row.chunk * CHUNK : (row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, dtype=np.int64)
+    return out
+
+
 # --- Vectorised words of whole Arrow columns -------------------------------------
 
 #: Text is handled in pieces of about this many bytes, so memory does not grow with a batch.
 PIECE_BYTES = 4 << 20
+#: Most texts in a piece; a text's place in it fits 10 bits.
+PIECE_TEXTS = 1024
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -78,12 +131,12 @@ def utf8_pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     at = 0
     while at < n:
         end = int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1
-        end = min(max(end, at + 1), n)
+        end = min(max(end, at + 1), at + PIECE_TEXTS, n)
         yield at, end, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
         at = end
 
 
-def _prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd multiplier, and of its inverse modulo 2^64."""
     inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
     up, down = np.full(n + 1, _MULTIPLIER), np.full(n + 1, inverse)
@@ -91,7 +144,7 @@ def _prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-_POWERS = [_prefix_powers(1)]
+_POWERS = [prefix_powers(1)]
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,7 +164,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> t
     last[ends_text] = ~gap[ends_text]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     if len(_POWERS[0][0]) <= len(data):
-        _POWERS[0] = _prefix_powers(max(len(data), PIECE_BYTES))
+        _POWERS[0] = prefix_powers(max(len(data), PIECE_BYTES))
     up, down = _POWERS[0]
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=total[1:])
