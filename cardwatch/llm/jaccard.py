@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.graph import connected_components
@@ -237,6 +237,28 @@ def _tree_pairs(buckets: DataFrame, roots: DataFrame, sets: DataFrame, most: int
     return rows.groupBy("bucket", "i", "j").applyInPandas(_bucket_pairs(most), "a long, b long").distinct()
 
 
+def _near_sizes(a: str, b: str) -> Column:
+    """Whether sets of these sizes can be similar."""
+    wanted, of = SIMILAR
+    return (F.col(a) * of >= F.col(b) * wanted) & (F.col(b) * of >= F.col(a) * wanted)
+
+
+def _allowed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose points allow a large enough overlap."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (
+                np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.int32).reshape(-1, GROUPS).astype(np.int64) for c in ("x", "y")
+            )
+            enough = np.minimum(x, y).sum(axis=1) >= least_overlap(x.sum(axis=1), y.sum(axis=1))
+            yield batch.select(["a", "b"]).filter(pa.array(enough))
+
+    a = sets.select(F.col("doc_id").alias("a"), F.col("point").alias("x"))
+    b = sets.select(F.col("doc_id").alias("b"), F.col("point").alias("y"))
+    return pairs.join(a, "a").join(b, "b").mapInArrow(bound, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough."""
     wanted, of = SIMILAR
@@ -244,8 +266,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     sizes = F.size("x") + F.size("y")
-    near = (F.size("x") * of >= F.size("y") * wanted) & (F.size("y") * of >= F.size("x") * wanted)
-    return pairs.join(a, "a").join(b, "b").where(near & (both * (of + wanted) >= sizes * wanted)).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(both * (of + wanted) >= sizes * wanted).select("a", "b")
 
 
 def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -257,20 +278,26 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     signed = stored(signatures(docs, size), "shingle-signatures")
     alike = signed.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first_doc"))
     shown = signed.join(alike.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
-    shown = shown.select("doc_id", F.explode("first").alias("hash"))
+    shown = shown.select("doc_id", F.col("n_shingles").alias("n"), F.explode("first").alias("hash"))
     per_hash = shown.repartition("hash").groupBy("hash").agg(
-        F.count(F.lit(1)).alias("m"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"), F.min("doc_id").alias("pivot")
+        F.count(F.lit(1)).alias("m"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"),
+        F.min(F.struct("doc_id", "n")).alias("pivot"),
+        F.min("n").alias("least"),
+        F.max("n").alias("most"),
     )
-    # Buckets with the same members are searched once.
-    per_hash = per_hash.where("m > 1").withColumn("bucket", F.xxhash64("m", "members"))
-    chosen = stored(per_hash.groupBy("bucket").agg(F.min(F.struct("hash", "pivot")).alias("x")).select("bucket", "x.*"), "shared-hashes")
-    buckets = stored(shown.join(chosen, "hash").select("bucket", "doc_id", "pivot"), "shingle-buckets")
+    # Two documents alone in a bucket need sizes that allow a link. Buckets with the
+    # same members are searched once.
+    per_hash = per_hash.where((F.col("m") > 2) | ((F.col("m") == 2) & _near_sizes("least", "most")))
+    chosen = per_hash.groupBy(F.xxhash64("m", "members").alias("bucket")).agg(F.min(F.struct("hash", "pivot")).alias("x"))
+    chosen = stored(chosen.select("bucket", "x.hash", "x.pivot"), "shared-hashes")
+    buckets = stored(shown.join(chosen, "hash").select("bucket", "doc_id", "n", "pivot"), "shingle-buckets")
     sets = stored(_sets(docs, buckets.select("doc_id"), size), "shingle-sets")
 
     # First every document against the smallest of its bucket, then what is still apart.
-    pairs = buckets.where("doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-    tried = stored(pairs, "tried-pairs")
-    links = stored(_verified(tried, sets), "links")
+    pairs = buckets.where((F.col("doc_id") != F.col("pivot.doc_id")) & _near_sizes("n", "pivot.n"))
+    tried = stored(pairs.select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct(), "tried-pairs")
+    links = stored(_verified(_allowed(tried, sets), sets), "links")
     for most in (4, None):
         roots = connected_components(links)
         pairs = stored(_tree_pairs(buckets, roots, sets, most).join(tried, ["a", "b"], "left_anti"), "tried-pairs")
