@@ -79,17 +79,22 @@ def count_chunks(counts: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def sum_chunks(df: DataFrame, size: int) -> np.ndarray:
-    """Add up the dense counts of all tasks; ``size`` is fixed, so the sum is small."""
+def _add_counts(key, table):
+    total = np.zeros(CHUNK, dtype=np.int64)
+    for value in table["counts"]:
+        total += np.frombuffer(value.as_py(), dtype=np.int64)
+    return pa.table({"chunk": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+
 
-    def add(key, table):
-        total = np.zeros(CHUNK, dtype=np.int64)
-        for value in table["counts"]:
-            total += np.frombuffer(value.as_py(), dtype=np.int64)
-        return pa.table({"chunk": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+def add_chunks(df: DataFrame) -> DataFrame:
+    """Add up the dense counts of all tasks: one row per chunk."""
+    return df.groupBy("chunk").applyInArrow(_add_counts, "chunk int, counts binary")
 
+
+def sum_chunks(df: DataFrame, size: int) -> np.ndarray:
+    """The sum of all tasks' counts; ``size`` is fixed, so it is small."""
     out = np.zeros(size, dtype=np.int64)
-    for row in df.groupBy("chunk").applyInArrow(add, "chunk int, counts binary").toLocalIterator():
+    for row in add_chunks(df).toLocalIterator():
         out[row.chunk * CHUNK : (row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, dtype=np.int64)
     return out
 
@@ -147,9 +152,9 @@ def prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _POWERS = [prefix_powers(1)]
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Hash every word: (hash of each word, first word of each text and one more
-    bound, byte after each word's end). Words never span two texts."""
+    bound, first byte of each word and the byte after it). No word spans two texts."""
     if lower:
         data = _LOWER[data]
     gap = _IS_GAP[data]
@@ -169,7 +174,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> t
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets), ends
+    return hashes, np.searchsorted(starts, offsets), (starts, ends)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
