@@ -191,50 +191,58 @@ class CountTree:
 
 
 def _bucket_pairs(most: int | None):
-    """Candidate pairs of one bucket: for each document its ``most`` best partners (all
-    if None) in other components that the bound allows."""
+    """Candidate pairs within each bucket: for every document its ``most`` best partners
+    (all if None) in other components that the bound allows."""
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, roots, side = rows["doc_id"].to_numpy(), rows["root"].to_numpy(), rows["side"].to_numpy()
-        points = np.frombuffer(b"".join(rows["point"]), dtype=np.int32).reshape(-1, GROUPS).astype(np.int64)
-        tree, left, right = CountTree(points), [], []
-        # The largest component's members are found from the others' side.
-        names, counts = np.unique(roots, return_counts=True)
-        for i in np.flatnonzero(roots != names[np.argmax(counts)]):
-            found, bound = tree.partners(points[i])
-            other = (roots[found] != roots[i]) & ((side[found] != side[i]) | (side[i] == 2))
-            found, bound = found[other], bound[other]
-            if most is not None:
-                found = found[np.lexsort((ids[found], -bound))[:most]]
-            left.append(np.full(len(found), ids[i]))
-            right.append(ids[found])
-        a = np.concatenate(left) if left else np.zeros(0, np.int64)
-        b = np.concatenate(right) if right else np.zeros(0, np.int64)
+        rows = rows.sort_values("bucket", kind="stable")
+        ids, roots, side, bucket = (rows[c].to_numpy() for c in ("doc_id", "root", "side", "bucket"))
+        points = np.frombuffer(b"".join(rows["point"]), dtype=np.int32).reshape(-1, GROUPS)
+        cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(rows))
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            r, s = roots[start:end], side[start:end]
+            tree = CountTree(points[start:end])
+            # The largest component's members are found from the others' side.
+            names, counts = np.unique(r, return_counts=True)
+            for i in np.flatnonzero(r != names[np.argmax(counts)]):
+                found, bound = tree.partners(points[start + i])
+                other = (r[found] != r[i]) & ((s[found] != s[i]) | (s[i] == 2))
+                found, bound = found[other] + start, bound[other]
+                if most is not None:
+                    found = found[np.lexsort((ids[found], -bound))[:most]]
+                if len(found):
+                    left.append(np.full(len(found), ids[start + i]))
+                    right.append(ids[found])
+        a, b = np.concatenate(left), np.concatenate(right)
         return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
 
     return find
 
 
-def _tree_pairs(buckets: DataFrame, roots: DataFrame, sets: DataFrame, most: int | None) -> DataFrame:
-    """Candidate pairs of all buckets that still hold several components.
+def _tree_pairs(buckets: DataFrame, roots: DataFrame, sets: DataFrame, most: int | None, least: int) -> DataFrame:
+    """Candidate pairs of all buckets of at least ``least`` documents that still hold
+    several components. Small buckets share a task's call.
 
     A bucket of more than ``BLOCK`` documents is cut into blocks, and every pair of
     blocks is searched by a task of its own."""
+    bins = buckets.count() // BLOCK + 1
     rows = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     open_ = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("m"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-    open_ = open_.where("lo != hi").select("bucket", F.ceil(F.col("m") / BLOCK).cast("int").alias("blocks"))
+    open_ = open_.where((F.col("lo") != F.col("hi")) & (F.col("m") >= least)).select("bucket", F.ceil(F.col("m") / BLOCK).cast("int").alias("blocks"))
     rows = rows.join(open_, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = rows.withColumn("other", other).select(
         "bucket",
         "doc_id",
         "root",
+        F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(bins))).alias("bin"),
         F.least("block", "other").alias("i"),
         F.greatest("block", "other").alias("j"),
         F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int")).alias("side"),
     )
     rows = rows.join(sets.select("doc_id", "point"), "doc_id")
-    return rows.groupBy("bucket", "i", "j").applyInPandas(_bucket_pairs(most), "a long, b long").distinct()
+    return rows.groupBy("bin", "i", "j").applyInPandas(_bucket_pairs(most), "a long, b long").distinct()
 
 
 def _near_sizes(a: str, b: str) -> Column:
@@ -298,9 +306,10 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     pairs = buckets.where((F.col("doc_id") != F.col("pivot.doc_id")) & _near_sizes("n", "pivot.n"))
     tried = stored(pairs.select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct(), "tried-pairs")
     links = stored(_verified(_allowed(tried, sets), sets), "links")
-    for most in (4, None):
+    # In large buckets the best partners come first; they merge most of what is alike.
+    for most, least in ((4, LEAF), (None, 2)):
         roots = connected_components(links)
-        pairs = stored(_tree_pairs(buckets, roots, sets, most).join(tried, ["a", "b"], "left_anti"), "tried-pairs")
+        pairs = stored(_tree_pairs(buckets, roots, sets, most, least).join(tried, ["a", "b"], "left_anti"), "tried-pairs")
         links = stored(links.unionByName(_verified(pairs, sets)), "links")
         tried = tried.unionByName(pairs)
     roots = connected_components(links)
