@@ -163,7 +163,15 @@ def discrete_quantiles(long_df: DataFrame, probs: list[float], **kw) -> dict[tup
     return {(k, p): got.get((k, r)) for (k, p), r in targets.items()}
 
 
-SMALL_EXACT = 200_000
+def key_at_rank(df: DataFrame, key: str, rank: int, total: int) -> int:
+    """The whole-number key at a 1-based rank among distinct keys, exact for 64 bits.
+
+    Ranks are selected on doubles; of the few keys that share one double, the right one
+    is then picked as a whole number."""
+    value = F.col(key).cast("double")
+    near = select_ranks(df.select(F.lit("k").alias("key"), value.alias("value")), [("k", rank)], {"k": total})[("k", rank)]
+    below = df.where(value < F.lit(near)).count()
+    return df.where(value == F.lit(near)).select(key).orderBy(key).limit(rank - below).agg(F.max(key)).first()[0]
 
 
 def interpolated_quantiles(
@@ -171,15 +179,9 @@ def interpolated_quantiles(
 ) -> dict[tuple[str, float], float | None]:
     """Linear interpolation at 0-based position p (n - 1) for each key and p.
 
-    When the caller knows every key holds at most ``SMALL_EXACT`` values (for
-    instance one streaming micro-batch), Spark's exact ``percentile``
-    aggregate answers in a single pass; otherwise ranks are selected exactly
-    with bounded memory (``select_ranks``).
+    Ranks are selected exactly with bounded memory (``select_ranks``). ``counts``
+    saves a pass when the caller knows the number of values per key.
     """
-    if counts is not None and counts and max(counts.values()) <= SMALL_EXACT:
-        rows = long_df.groupBy("key").agg(F.percentile("value", probs).alias("q")).collect()
-        got = {r["key"]: r["q"] for r in rows}
-        return {(k, p): (None if got.get(k) is None else float(got[k][i])) for k in counts for i, p in enumerate(probs)}
     counts = counts if counts is not None else key_counts(long_df)
     plan = {}
     for k, n in counts.items():

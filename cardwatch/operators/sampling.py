@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.hashing import bucket, uniform
-from cardwatch.operators.quantiles import select_ranks
+from cardwatch.operators.quantiles import key_at_rank
 
 SPLIT_SEED = 3445
 
@@ -34,9 +34,7 @@ def random_oversample(
     reps, extra = divmod(n, f)
     copies = F.lit(reps)
     if extra:
-        keys = df.where(F.col(label) == 1).select(F.lit("k").alias("key"), F.col(key).cast("double").alias("value"))
-        cut = select_ranks(keys, [("k", extra)], {"k": f})[("k", extra)]
-        copies = copies + (F.col(key).cast("double") <= F.lit(cut)).cast("int")
+        copies = copies + (F.col(key) <= F.lit(key_at_rank(df.where(F.col(label) == 1), key, extra, f))).cast("int")
     n_copies = F.when(F.col(label) == 1, copies).otherwise(F.lit(1)).cast("int")
     return df.withColumn("copy_no", F.explode(F.sequence(F.lit(0), n_copies - F.lit(1))))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.arrays import pack, squared_distance
 from cardwatch.functions.hashing import bucket, uniform
-from cardwatch.operators.quantiles import select_ranks
+from cardwatch.operators.quantiles import key_at_rank
 
 SMOTE_SEED = 3445
 
@@ -86,9 +86,7 @@ def smote(
     reps, extra = divmod(n - f, f)
     copies = F.lit(reps)
     if extra:
-        keys = minority.select(F.lit("k").alias("key"), F.col(key).cast("double").alias("value"))
-        cut = select_ranks(keys, [("k", extra)], {"k": f})[("k", extra)]
-        copies = copies + (F.col(key).cast("double") <= F.lit(cut)).cast("int")
+        copies = copies + (F.col(key) <= F.lit(key_at_rank(minority, key, extra, f))).cast("int")
     src = minority.join(nbrs, key).withColumn("n_copies", copies.cast("int")).where(F.col("n_copies") > 0)
     syn = src.withColumn("c", F.explode(F.sequence(F.lit(1), F.col("n_copies"))))
     pick = F.element_at(F.col("nbrs"), bucket(seed, k, key, "c") + 1)
