@@ -2,8 +2,8 @@
 
 Every string of 200 bytes holds an anchor: the 64-byte run with the smallest hash in it.
 Equal strings have equal anchors at equal places, so all places where a string may repeat
-meet under one anchor's hash. The stretch of text around an anchor that such strings can
-reach is its segment.
+meet under one anchor's hash. The stretch of text that the strings with this anchor cover
+is its segment.
 
 1. Anchors are counted by hash and by the hash of their whole segment. A segment that
    occurs twice repeats as a whole.
@@ -17,7 +17,7 @@ reach is its segment.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,34 +29,34 @@ from cardwatch.llm.text import mix, prefix_powers, read_table, stored, utf8_piec
 
 LENGTH = 200
 ANCHOR = 64
+BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
 #: Segments of one anchor that a shard takes.
 SHARD_SEGMENTS = 2000
 
 
-def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from every position on."""
-    if len(data) < size:
-        return np.zeros(0, np.uint64)
+def run_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes between any starts and ends of ``data``."""
     up, down = prefix_powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * up[:-1], out=total[1:])
-    return mix((total[size:] - total[:-size]) * down[: len(data) - size + 1])
+    np.cumsum(BYTE_CODE[data] * up[:-1], out=total[1:])
+    return lambda start, end: mix((total[end] - total[start]) * down[start])
 
 
-def anchors(data: np.ndarray) -> np.ndarray:
-    """Positions of all anchors: the first smallest run hash in every string."""
-    hashes = run_hashes(data, ANCHOR)
+def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All anchors among a text's run hashes: the first smallest one in every string.
+
+    Returns (place of each anchor, first and last start of the strings that have it)."""
     width = LENGTH - ANCHOR + 1
-    if len(hashes) < width:
-        return np.zeros(0, np.int64)
-    # Sliding minimum by doubling: places of the smallest hash in ever longer windows.
-    place, size = np.arange(len(hashes)), 1
+    # Sliding minimum by doubling: the smallest hash in ever longer windows, and its place.
+    least, place, size = hashes, np.arange(len(hashes)), 1
     while size < width:
         step = min(size, width - size)
-        a, b = place[:-step], place[step:]
-        place = np.where(hashes[b] < hashes[a], b, a)
+        later = least[step:] < least[:-step]
+        least = np.where(later, least[step:], least[:-step])
+        place = np.where(later, place[step:], place[:-step])
         size += step
-    return np.unique(place)
+    at, first = np.unique(place, return_index=True)
+    return at, first, np.append(first[1:], len(place)) - 1
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,14 +70,14 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         out = [[np.zeros(0, np.int64)] for _ in range(5)]
         for i, data in _texts(batch):
-            at = anchors(data)
-            if not len(at):
+            if len(data) < LENGTH:
                 continue
-            start, end = np.maximum(at - (LENGTH - ANCHOR), 0), np.minimum(at + LENGTH, len(data))
-            up, down = prefix_powers(len(data))
-            total = np.append(np.uint64(0), np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * up[:-1], dtype=np.uint64))
-            around = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64) + (at - start).astype(np.uint64) * np.uint64(1 << 32))
-            for column, values in zip(out, (np.full(len(at), ids[i]), run_hashes(data, ANCHOR)[at].view(np.int64), around.view(np.int64), start, end)):
+            run_hash, begin = run_hashes(data), np.arange(len(data) - ANCHOR + 1)
+            hashes = run_hash(begin, begin + ANCHOR)
+            at, start, last = anchors(hashes)
+            end = last + LENGTH
+            around = mix(run_hash(start, end) + (end - start).astype(np.uint64) + (at - start).astype(np.uint64) * np.uint64(1 << 32))
+            for column, values in zip(out, (np.full(len(at), ids[i]), hashes[at].view(np.int64), around.view(np.int64), start, end)):
                 column.append(values)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["doc_id", "anchor", "around", "start", "end"])
 
@@ -85,32 +85,44 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes in sorted order, and the rank of each.
 
-    Larsson-Sadakane: groups of equal prefixes are refined by the rank of what follows,
-    doubling the compared length; suffixes alone in their group are left as they are."""
-    order = np.argsort(text, kind="stable")
-    rank = np.zeros(len(text) + 1, np.int64)
-    new = np.append(True, text[order][1:] != text[order][:-1])
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0)) + 1
-    size = 1
-    while size < len(text):
-        group = rank[order]
+    Symbols over 256 end a segment; each occurs once, in rising order. Suffixes are sorted
+    by their first seven symbols. Then, by Larsson-Sadakane, groups of equal prefixes are
+    refined by the rank of what follows, doubling the compared length; suffixes alone in
+    their group are left as they are."""
+    n, size = len(text), 7
+    symbols = np.append(np.minimum(text, 257), np.zeros(size, np.int64))
+    key, ended = np.zeros(n, np.int64), np.zeros(n, bool)
+    for k in range(size):
+        symbol = symbols[k : k + n]
+        key = (key << 9) | np.where(ended, 0, symbol)
+        ended |= symbol == 257
+    # Where a segment ends within the key, the end symbols differ and rise with the place.
+    order = np.argsort(key, kind="stable")
+    rank = np.zeros(n + 1, np.int64)
+    sorted_ = key[order]
+    new = np.append(True, (sorted_[1:] != sorted_[:-1]) | ended[order[1:]])[:n]
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
+    open_ = np.arange(n)
+    while size < n:
+        group = rank[order[open_]]
         same = np.append(False, group[1:] == group[:-1])
-        open_ = np.flatnonzero(same | np.append(same[1:], False))
+        open_ = open_[same | np.append(same[1:], False)]
         if not len(open_):
             break
         part = order[open_]
-        after = rank[np.minimum(part + size, len(text))]
-        by = np.lexsort((after, rank[part]))
-        part, after, group = part[by], after[by], rank[part[by]]
+        key = rank[part] * (n + 1) + rank[np.minimum(part + size, n)]
+        by = np.argsort(key)
+        part, key = part[by], key[by]
         order[open_] = part
-        new = np.append(True, (group[1:] != group[:-1]) | (after[1:] != after[:-1]))
+        new = np.append(True, key[1:] != key[:-1])
         rank[part] = np.maximum.accumulate(np.where(new, open_, 0)) + 1
         size *= 2
     return order, rank[:-1]
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
-    """Common prefix (up to ``most``) of each suffix with the one sorted before it.
+def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int) -> np.ndarray:
+    """Common prefix (up to ``most``) of each suffix with the one sorted before it, for
+    suffixes that start between ``starts`` and ``ends``; 0 for others.
 
     Kasai's scan: from one position to the next the length falls by at most one. All
     segments are scanned side by side."""
@@ -118,7 +130,6 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, mos
     before[order[1:]] = order[:-1]
     padded = np.append(text, np.arange(-most - 1, 0))
     out = np.zeros(len(text), np.int64)
-    ends = np.append(starts[1:], len(text))
     at, length = starts.copy(), np.zeros(len(starts), np.int64)
     while True:
         live = np.flatnonzero(at < ends)
@@ -146,7 +157,9 @@ def _shard_marks(rows: pd.DataFrame) -> pd.DataFrame:
     owner = np.repeat(np.arange(len(parts)), lengths)
     start, doc = rows["start"].to_numpy(), rows["doc_id"].to_numpy()
     order, _ = suffix_order(text)
-    groups = np.flatnonzero(common_prefixes(text, order, starts, LENGTH)[order] < LENGTH)
+    # Only these suffixes have room for a string before their segment ends.
+    room = starts + lengths - LENGTH
+    groups = np.flatnonzero(common_prefixes(text, order, starts, room, LENGTH)[order] < LENGTH)
     # Segments of a text overlap; a string repeats if it starts at two different places.
     place = (np.unique(doc, return_inverse=True)[1][owner] << 40) + start[owner] + np.arange(len(text)) - starts[owner]
     twice = np.minimum.reduceat(place[order], groups) != np.maximum.reduceat(place[order], groups)
@@ -161,8 +174,7 @@ def _shard_marks(rows: pd.DataFrame) -> pd.DataFrame:
     marks["string"] = None
     if rows["shards"].iloc[0] > 1:
         # One of each string goes to the merge with the anchor's other shards.
-        room = starts[owner] + lengths[owner] - 1 - np.arange(len(text)) >= LENGTH
-        at = np.flatnonzero(room)
+        at = np.flatnonzero(np.arange(len(text)) < room[owner])
         begin = start[owner[at]] + at - starts[owner[at]]
         strings = [hashlib.blake2b(rows["segment"].iloc[owner[i]][i - starts[owner[i]] :][:LENGTH], digest_size=16).digest() for i in at]
         marks = pd.concat([marks, pd.DataFrame({"doc_id": doc[owner[at]], "start": begin, "end": begin + LENGTH, "string": strings})])
@@ -177,7 +189,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     segments = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("one"))
     segments = stored(segments, "segments")
     twice = segments.where("n > 1").select("anchor", "around")
-    whole = found.join(twice, ["anchor", "around"]).where(F.col("end") - F.col("start") >= LENGTH).select("doc_id", "start", "end")
+    whole = found.join(twice, ["anchor", "around"]).select("doc_id", "start", "end")
     # One of each segment represents it where an anchor has several.
     several = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
     chosen = segments.join(several, "anchor").select("anchor", "m", "one.*")

@@ -141,15 +141,23 @@ def utf8_pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         at = end
 
 
-def prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the odd multiplier, and of its inverse modulo 2^64."""
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
     up, down = np.full(n + 1, _MULTIPLIER), np.full(n + 1, inverse)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-_POWERS = [prefix_powers(1)]
+_POWERS = [_powers(1)]
+
+
+def prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to ``n`` of the odd multiplier, and of its inverse modulo 2^64. They are
+    kept for the next call."""
+    if len(_POWERS[0][0]) <= n:
+        _POWERS[0] = _powers(2 * n)
+    up, down = _POWERS[0]
+    return up[: n + 1], down[: n + 1]
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
@@ -168,9 +176,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> t
     ends_text = inner[inner > 0] - 1
     last[ends_text] = ~gap[ends_text]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    if len(_POWERS[0][0]) <= len(data):
-        _POWERS[0] = prefix_powers(max(len(data), PIECE_BYTES))
-    up, down = _POWERS[0]
+    up, down = prefix_powers(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))

@@ -55,7 +55,7 @@ def test_suffix_order_and_common_prefixes():
     order, _ = repeats.suffix_order(text)
     symbols = text.tolist()
     assert order.tolist() == sorted(range(300), key=lambda i: symbols[i:])
-    lengths = repeats.common_prefixes(text, order, np.array([0, 100]), 50)
+    lengths = repeats.common_prefixes(text, order, np.array([0, 100]), np.array([100, 300]), 50)
     for a, b in zip(order, order[1:]):
         same = next((k for k in range(300) if symbols[a + k : a + k + 1] != symbols[b + k : b + k + 1] or b + k >= 300 or a + k >= 300), 300)
         assert lengths[b] == min(same, 50)
