@@ -174,7 +174,8 @@ def _shard_marks(rows: pd.DataFrame) -> pd.DataFrame:
     marks["string"] = None
     if rows["shards"].iloc[0] > 1:
         # One of each string goes to the merge with the anchor's other shards.
-        at = np.flatnonzero(np.arange(len(text)) < room[owner])
+        at = order[groups]
+        at = at[at < room[owner[at]]]
         begin = start[owner[at]] + at - starts[owner[at]]
         strings = [hashlib.blake2b(rows["segment"].iloc[owner[i]][i - starts[owner[i]] :][:LENGTH], digest_size=16).digest() for i in at]
         marks = pd.concat([marks, pd.DataFrame({"doc_id": doc[owner[at]], "start": begin, "end": begin + LENGTH, "string": strings})])
