@@ -10,8 +10,9 @@ is its segment.
 2. Other segments of shared anchors are cut out and dealt to shards. A shard sorts the
    suffixes of its segments (Larsson-Sadakane refinement), takes common prefixes of
    neighbours (Kasai) and marks strings that occur twice in it.
-3. An anchor with very many different segments is spread over several shards. Their sorted
-   strings are merged: what two shards share is marked as well.
+3. An anchor with very many different segments is spread over several shards. Each sends
+   its distinct strings on as sorted blocks, one for each range of string hashes. The
+   blocks of a range are merged, and a binary search finds what two shards share.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ ANCHOR = 64
 BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
 #: Segments of one anchor that a shard takes.
 SHARD_SEGMENTS = 2000
+#: A string in a block: its hash and where it starts.
+STRING = np.dtype([("hash", "S16"), ("doc_id", np.int64), ("start", np.int64)])
+MARK = "doc_id long, start long, end long"
 
 
 def run_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -147,8 +151,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, end
 
 
 def _shard_marks(rows: pd.DataFrame) -> pd.DataFrame:
-    """Strings of a shard's segments: those that repeat in it, and, if the anchor has
-    other shards, one of each that does not, with its hash."""
+    """Runs of a shard's strings that repeat in it and, if its anchor has other shards,
+    blocks with one of each string for the merge with them."""
     parts = [np.frombuffer(b, dtype=np.uint8).astype(np.int64) + 1 for b in rows["segment"]]
     # A segment ends with a symbol of its own, so no match crosses it.
     text = np.concatenate([np.append(p, 257 + i) for i, p in enumerate(parts)])
@@ -171,15 +175,38 @@ def _shard_marks(rows: pd.DataFrame) -> pd.DataFrame:
     first, last = at[new], at[np.append(np.flatnonzero(new)[1:] - 1, len(at) - 1)] if len(at) else at
     marks = pd.DataFrame({"doc_id": doc[owner[first]], "start": start[owner[first]] + first - starts[owner[first]]})
     marks["end"] = marks["start"] + last - first + LENGTH
-    marks["string"] = None
-    if rows["shards"].iloc[0] > 1:
-        # One of each string goes to the merge with the anchor's other shards.
+    shards = int(rows["shards"].iloc[0])
+    if shards > 1:
         at = order[groups]
         at = at[at < room[owner[at]]]
-        begin = start[owner[at]] + at - starts[owner[at]]
-        strings = [hashlib.blake2b(rows["segment"].iloc[owner[i]][i - starts[owner[i]] :][:LENGTH], digest_size=16).digest() for i in at]
-        marks = pd.concat([marks, pd.DataFrame({"doc_id": doc[owner[at]], "start": begin, "end": begin + LENGTH, "string": strings})])
-    return marks.astype({"doc_id": "int64", "start": "int64", "end": "int64"})
+        marks = pd.concat([marks, _string_blocks(rows, owner[at], at - starts[owner[at]], shards)])
+    else:
+        marks["anchor"] = marks["part"] = marks["strings"] = None
+    return marks[["doc_id", "start", "end", "anchor", "part", "strings"]].astype({c: "Int64" for c in ("doc_id", "start", "end", "anchor", "part")})
+
+
+def _string_blocks(rows: pd.DataFrame, segment: np.ndarray, offset: np.ndarray, parts: int) -> pd.DataFrame:
+    """The strings at these offsets of segments as sorted blocks, by range of their hash."""
+    texts = rows["segment"].to_list()
+    found = np.zeros(len(segment), STRING)
+    found["hash"] = [hashlib.blake2b(texts[i][k : k + LENGTH], digest_size=16).digest() for i, k in zip(segment, offset)]
+    found["doc_id"] = rows["doc_id"].to_numpy()[segment]
+    found["start"] = rows["start"].to_numpy()[segment] + offset
+    found = found[np.argsort(found["hash"])]
+    leading = np.ascontiguousarray(found["hash"]).view(">u4")[::4].astype(np.int64)
+    part = (leading * parts) >> 32
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    blocks = [found[i:j].tobytes() for i, j in zip(first, np.append(first[1:], len(found)))]
+    return pd.DataFrame({"anchor": rows["anchor"].iloc[0], "part": part[first], "strings": blocks})
+
+
+def _shared_strings(rows: pd.DataFrame) -> pd.DataFrame:
+    """Strings that more than one block of the same hash range holds."""
+    strings = np.frombuffer(b"".join(rows["strings"]), STRING)
+    merged = np.sort(strings["hash"])
+    copies = np.searchsorted(merged, strings["hash"], "right") - np.searchsorted(merged, strings["hash"], "left")
+    shared = strings[copies > 1]
+    return pd.DataFrame({"doc_id": shared["doc_id"], "start": shared["start"], "end": shared["start"] + LENGTH})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -203,12 +230,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     cut = cut.select("doc_id", "s.*", F.substring("bytes", F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("segment"))
     # Small anchors share a sort: a shard is a set of anchors.
     bins = F.when(F.col("shards") > 1, F.xxhash64("anchor", "shard")).otherwise(F.pmod("anchor", F.lit(max(1, found.count() // 20_000))))
-    marks = cut.withColumn("bin", bins).groupBy("bin", F.col("shards") > 1).applyInPandas(_shard_marks, "doc_id long, start long, end long, string binary")
+    marks = cut.withColumn("bin", bins).groupBy("bin", F.col("shards") > 1).applyInPandas(_shard_marks, f"{MARK}, anchor long, part long, strings binary")
     marks = stored(marks, "repeat-marks")
-    strings = marks.where("string is not null")
-    merged = strings.groupBy("string").agg(F.count_distinct("doc_id", "start").alias("n")).where("n > 1")
-    merged = strings.join(merged, "string", "left_semi")
-    return whole.unionByName(marks.where("string is null").drop("string")).unionByName(merged.drop("string"))
+    merged = marks.where("strings is not null").groupBy("anchor", "part").applyInPandas(_shared_strings, MARK)
+    return whole.unionByName(marks.where("strings is null").select("doc_id", "start", "end")).unionByName(merged)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
