@@ -165,6 +165,24 @@ def test_dbscan_matches_brute_force(spark):
     assert (got.dbscan_anomaly.to_numpy() == noise).all()
 
 
+def test_dbscan_judges_other_rows_by_the_fitted_ones(spark):
+    rng = np.random.default_rng(6)
+    x = np.round(rng.normal(0, 0.6, (160, 3)), 1)
+
+    def flags(points):
+        rows = [(i, r.tolist(), i < 100) for i, r in enumerate(points)]
+        df = spark.createDataFrame(rows, "id long, v array<double>, known boolean")
+        return dbscan_flags(df, "id", "v", 0.5, 6, fitted="known").toPandas().sort_values("id").dbscan_anomaly.to_numpy()
+
+    near = np.sqrt(((x[:, None] - x[None, :100]) ** 2).sum(-1)) <= 0.5
+    core = near[:100].sum(1) >= 6
+    got = flags(x)
+    assert (got == ~(near & core).any(1)).all() and 0 < got[100:].sum() < 60
+    moved = x.copy()
+    moved[100] = x[101]
+    assert (flags(moved)[101:] == got[101:]).all()
+
+
 def test_knn_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.round(rng.normal(size=(120, 3)) * [50, 1, 1], 2)
