@@ -2,7 +2,8 @@
 
 Patterns find candidates; how a value is spread over the corpus decides what it is. A
 value found with many owners is an example from documentation or a template. One that
-a single owner has, and that looks random, is probably live.
+few owners have is probably live if it is assigned to a password or the like, has the
+form of an access key, or looks random.
 """
 
 from __future__ import annotations
@@ -25,7 +26,13 @@ LOOSE_KIND = ("owned", r"[A-Za-z0-9_+/-]{24,}", 0, 24)
 KINDS = [*BASE_KINDS, LOOSE_KIND]
 #: A text without any of these has no assignment; saves the costlier pattern.
 ASSIGN_WORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]
-MAX_OWNERS = 1
+#: A value that more owners have is a widely copied example. A live one can have a few,
+#: as texts are copied and repositories forked.
+MAX_OWNERS = 4
+#: Kinds whose form alone shows a credential, however simple its value.
+SURE_KINDS = ["assign", "access"]
+#: Values from this length on are redacted also where they are part of a longer word.
+LONG_VALUE = 16
 REDACTED = "[redacted]"
 
 
@@ -100,7 +107,8 @@ def looks_random(value: Column) -> Column:
 
 def ownership(spans: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
     """How far each value is spread: ``value_hash``, ``n_repositories``, ``n_owners``
-    and ``live`` (random-looking and held by at most ``max_owners`` owners).
+    and ``live`` (held by at most ``max_owners`` owners, and random-looking unless some
+    match is of a sure kind).
 
     Copies within an owner and repository are merged before counting, so a value that
     fills the corpus costs one row per repository. A null owner counts as an owner."""
@@ -108,13 +116,13 @@ def ownership(spans: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
         F.sha2("value", 256).alias("value_hash"),
         F.concat(F.lit("="), "owner").alias("owner"),
         "repository",
-        looks_random(F.col("value")).alias("random"),
+        (F.col("kind").isin(SURE_KINDS) | looks_random(F.col("value"))).alias("likely"),
     ).fillna("", ["owner", "repository"])
-    owners = named.groupBy("value_hash", "owner").agg(F.max("random").alias("random"))
-    owners = owners.groupBy("value_hash").agg(F.count(F.lit(1)).alias("n_owners"), F.max("random").alias("random"))
+    owners = named.groupBy("value_hash", "owner").agg(F.max("likely").alias("likely"))
+    owners = owners.groupBy("value_hash").agg(F.count(F.lit(1)).alias("n_owners"), F.max("likely").alias("likely"))
     repositories = named.select("value_hash", "repository").distinct().groupBy("value_hash").agg(F.count(F.lit(1)).alias("n_repositories"))
     return owners.join(repositories, "value_hash").select(
-        "value_hash", "n_repositories", "n_owners", (F.col("random") & (F.col("n_owners") <= max_owners)).alias("live")
+        "value_hash", "n_repositories", "n_owners", (F.col("likely") & (F.col("n_owners") <= max_owners)).alias("live")
     )
 
 
@@ -134,15 +142,25 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     return rated.where((F.col("kind") != LOOSE_KIND[0]) | F.col("live"))
 
 
+def _without(text: Column, value: Column) -> Column:
+    """``text`` with ``value`` replaced; a short value only where it stands alone, as
+    it may be a part of common words."""
+    alone = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), value, F.lit(r"\E(?![A-Za-z0-9])"))
+    return F.when(F.char_length(value) >= LONG_VALUE, F.replace(text, value, F.lit(REDACTED))).otherwise(
+        F.regexp_replace(text, alone, F.lit(REDACTED))
+    )
+
+
 def redact_live(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """``docs`` with every live value in ``text`` replaced; all rows and columns stay."""
     live = (
         scan_secrets(docs, owner, repository)
         .where("live")
         .groupBy(F.col("doc_id").alias("secret_doc"))
-        .agg(F.array_sort(F.collect_set("value")).alias("secret_values"))
+        .agg(F.array_sort(F.collect_set(F.struct((-F.char_length("value")).alias("order"), "value"))).alias("secret_values"))
     )
-    clean = F.aggregate(live["secret_values"], docs["text"], lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+    # Longest first, so that no value is cut by another that it contains.
+    clean = F.aggregate(live["secret_values"], docs["text"], lambda text, secret: _without(text, secret["value"]))
     joined = docs.join(live, docs["doc_id"] == live["secret_doc"], "left")
     text = F.when(live["secret_values"].isNull(), docs["text"]).otherwise(clean)
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
