@@ -38,13 +38,17 @@ SIDE_WORDS = frozenset(
     "login menu nav navbar navigation newsletter notice notices popup promo related share sidebar social sponsored subscribe".split()
 )
 MAIN = ("article", "main")
+EDGE = "edge"
+#: A run goes on over the edge of an article only if it gains more words than this.
+EDGE_WORDS = 30
 WORD_SPLIT = re.compile(r"[^a-z0-9]+")
 
 
 def blocks(page: str) -> Iterator[tuple[str, str | None, bool]]:
     """The page as (kind, text, inside): runs of text with kind ``word`` and tags with
     kind ``name`` or ``/name``. ``inside`` tells whether an article or main element
-    holds the token. Side elements and their content are left out."""
+    holds the token; the tags of the outermost such element have the kind ``edge``.
+    Side elements and their content are left out."""
     side: list[str] = []
     inside = 0
     for m in TOKEN.finditer(page):
@@ -76,7 +80,10 @@ def blocks(page: str) -> Iterator[tuple[str, str | None, bool]]:
                 continue
         if name in MAIN:
             inside = max(0, inside + (-1 if closing else 1))
-        yield ("/" if closing else "") + name, None, inside > 0 or (closing and name in MAIN)
+            if inside == (0 if closing else 1):
+                yield EDGE, None, True
+                continue
+        yield ("/" if closing else "") + name, None, inside > 0
 
 
 def token_counts(pages: Iterator[str]) -> Counter:
@@ -129,15 +136,12 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 def extract(page: str, weights: dict[str, float]) -> str:
     """The main text of a page, one line per block; empty if it has none."""
     tokens = list(blocks(page))
-    if any(kind in MAIN for kind, _, _ in tokens):
-        # A labelled page bounds the region itself.
-        tokens = [t if t[2] else ("outside", None, False) for t in tokens]
     scores = []
     for kind, text, inside in tokens:
         if text is not None:
             scores.append(weights["word"] * len(text.split()))
         else:
-            scores.append(-math.inf if kind == "outside" else LABELLED_TAG if inside else weights.get(kind, -0.5))
+            scores.append(-EDGE_WORDS * weights["word"] if kind == EDGE else LABELLED_TAG if inside else weights.get(kind, -0.5))
     start, end = best_run(scores)
     lines, line = [], []
     for kind, text, _ in tokens[start:end] + [("/p", None, False)]:

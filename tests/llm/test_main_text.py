@@ -33,6 +33,14 @@ def test_side_parts_inside_an_article_are_left_out():
     assert extract(page, WEIGHTS) == "Title\nText goes on\nEnd"
 
 
+def test_article_tags_are_one_sign_among_others():
+    long, other = "The long main text " * 20, "Its second part " * 20
+    card = "<article><h3>Teaser</h3><p>Read this too</article>"
+    assert extract(f"<body>{card}<div><p>{long}</p></div>{card}</body>", WEIGHTS) == long.strip()
+    assert extract(f"<article>{long}</article><article>{other}</article><p>Bye", WEIGHTS) == f"{long.strip()}\n{other.strip()}"
+    assert extract(f"<p>By me</p><main><h1>Title</h1><article>{long}</article></main><p>Bye", WEIGHTS) == f"Title\n{long.strip()}"
+
+
 def test_best_run_is_the_best_of_all():
     for scores in ([], [-1.0], [2.0, -1.0, 3.0, -5.0, 4.0], [1.0, -2.0, 1.0], [0.5, -0.25, -0.25, 1.0]):
         spans = [(sum(scores[i:j]), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
