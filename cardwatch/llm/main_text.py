@@ -31,12 +31,17 @@ MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 #: Elements that stay within a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that are never main text, by name or by a word of class, id or role.
+#: Elements that are never main text, by name or by a class, id or role of such words.
 SIDE_ELEMENTS = frozenset("nav header footer aside form button select menu dialog head".split())
+#: Side elements that never hold the page's article; a form may span the whole page.
+NEVER_MAIN = SIDE_ELEMENTS - {"form", "header"}
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header "
     "login menu nav navbar navigation newsletter notice notices popup promo related share sidebar social sponsored subscribe".split()
 )
+#: Words that say nothing about the content: "site-footer" is a footer.
+PLAIN_WORDS = frozenset("area bar block box button buttons item items left link links list right section site top widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = ("article", "main")
 EDGE = "edge"
 #: A run goes on over the edge of an article only if it gains more words than this.
@@ -44,14 +49,29 @@ EDGE_WORDS = 30
 WORD_SPLIT = re.compile(r"[^a-z0-9]+")
 
 
+def marked_side(tag: str) -> bool:
+    """Whether a class, id or role of the tag names a side part and nothing else. Others,
+    like "with-sidebar" or "related-work", leave the decision to the scores."""
+    for marks in MARKS.findall(tag):
+        for mark in "".join(marks).lower().split():
+            words = {w for w in WORD_SPLIT.split(mark) if w and not w.isdigit()}
+            if words & SIDE_WORDS and words <= SIDE_WORDS | PLAIN_WORDS:
+                return True
+    return False
+
+
 def blocks(page: str) -> Iterator[tuple[str, str | None, bool]]:
     """The page as (kind, text, inside): runs of text with kind ``word`` and tags with
     kind ``name`` or ``/name``. ``inside`` tells whether an article or main element
     holds the token; the tags of the outermost such element have the kind ``edge``.
-    Side elements and their content are left out."""
-    side: list[str] = []
+    Side elements and their content are left out, except those that hold the page's
+    first article or main element, or the title of an article."""
+    side: list[tuple[str, int]] = []
     inside = 0
-    for m in TOKEN.finditer(page):
+    kept: set[int] = set()
+    seen = False
+    tokens = TOKEN.finditer(page)
+    while m := next(tokens, None):
         token = m.group()
         if token[0] != "<" or token == "<":
             if not side:
@@ -65,20 +85,28 @@ def blocks(page: str) -> Iterator[tuple[str, str | None, bool]]:
             if name in EMPTY or token.endswith("/>"):
                 continue
             if not closing:
-                side.append(name)
-            elif name in side:
-                while side.pop() != name:
+                holds = (name in MAIN and not seen and not inside) or (name == "h1" and inside)
+                if holds and not any(outer in NEVER_MAIN for outer, _ in side):
+                    # Read on from the outermost of the elements around it, now kept.
+                    kept.update(at for _, at in side)
+                    tokens = TOKEN.finditer(page, side[0][1])
+                    side.clear()
+                    continue
+                side.append((name, m.start()))
+            elif any(outer == name for outer, _ in side):
+                while side.pop()[0] != name:
                     pass
             if not (closing and name in MAIN + ("body", "html")):
                 continue
             side.clear()
         elif not closing and name not in EMPTY and not token.endswith("/>"):
-            words = {w for marks in MARKS.findall(token) for w in WORD_SPLIT.split("".join(marks).lower())}
             # A header inside the article holds its title.
-            if (name in SIDE_ELEMENTS and not (name == "header" and inside)) or (words & SIDE_WORDS and name not in MAIN + ("body", "html")):
-                side.append(name)
+            by_name = name in SIDE_ELEMENTS and not (name == "header" and inside)
+            if m.start() not in kept and (by_name or (name not in HEADINGS and name not in MAIN + ("body", "html") and marked_side(token))):
+                side.append((name, m.start()))
                 continue
         if name in MAIN:
+            seen = True
             inside = max(0, inside + (-1 if closing else 1))
             if inside == (0 if closing else 1):
                 yield EDGE, None, True

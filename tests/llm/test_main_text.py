@@ -41,6 +41,17 @@ def test_article_tags_are_one_sign_among_others():
     assert extract(f"<p>By me</p><main><h1>Title</h1><article>{long}</article></main><p>Bye", WEIGHTS) == f"Title\n{long.strip()}"
 
 
+def test_side_words_do_not_hide_the_article_or_its_parts():
+    text = "The long main text " * 20
+    body = f"<article><h2 id='related-work'>Related work</h2><section id=notice-of-change>{text}</section></article>"
+    want = f"Related work\n{text.strip()}"
+    for wrapper in ('div class="layout with-sidebar"', "div class=sidebar", "form id=login"):
+        assert extract(f"<body><{wrapper}><div class=ad>Buy</div><p>{body}</{wrapper.split()[0]}><div id=site-footer>Bye", WEIGHTS) == want
+    titled = f"<article><div class=header><h1>Title</h1></div><p>{text}</p></article><div class=comments><article>{text}</article></div>"
+    assert extract(titled, WEIGHTS) == f"Title\n{text.strip()}"
+    assert extract("<div class=ad><div class=ad>" * 20_000 + body, WEIGHTS) == want
+
+
 def test_best_run_is_the_best_of_all():
     for scores in ([], [-1.0], [2.0, -1.0, 3.0, -5.0, 4.0], [1.0, -2.0, 1.0], [0.5, -0.25, -0.25, 1.0]):
         spans = [(sum(scores[i:j]), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
