@@ -29,6 +29,11 @@ ASSIGN_WORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 #: A value that more owners have is a widely copied example. A live one can have a few,
 #: as texts are copied and repositories forked.
 MAX_OWNERS = 4
+#: The same for repositories, so that copies within one large owner count as well.
+MAX_REPOSITORIES = 10
+#: Parts of paths, slugs and names: words and numbers between separators, a number next
+#: to a word, and capitalised words within a part.
+WORD_LIKE = r"(?<![A-Za-z0-9])[0-9]*(?:[A-Z]*|[A-Z]?[a-z]*)[0-9]*(?![A-Za-z0-9])|[A-Z][a-z]{2,}|[_+/-]"
 #: Kinds whose form alone shows a credential, however simple its value.
 SURE_KINDS = ["assign", "access"]
 #: Values from this length on are redacted also where they are part of a longer word.
@@ -99,30 +104,38 @@ def candidate_spans(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     )
 
 
-def looks_random(value: Column) -> Column:
-    """Letters and digits mixed, with at least ten different characters."""
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= 10
+def looks_random(value: Column, least: int = 10) -> Column:
+    """Letters and digits mixed, with at least ``least`` different characters."""
+    varied = F.size(F.array_distinct(F.split(value, ""))) >= least
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & varied
 
 
-def ownership(spans: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
+def ownership(spans: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """How far each value is spread: ``value_hash``, ``n_repositories``, ``n_owners``
-    and ``live`` (held by at most ``max_owners`` owners, and random-looking unless some
-    match is of a sure kind).
+    and ``live`` (held by at most ``max_owners`` owners and ``max_repositories``
+    repositories, and random-looking unless some match is of a sure kind). Words and
+    numbers in a loose match don't count as random.
 
     Copies within an owner and repository are merged before counting, so a value that
     fills the corpus costs one row per repository. A null owner counts as an owner."""
+    value = F.col("value")
+    # Eight, as some random parts look like words too.
+    rest = looks_random(F.regexp_replace(value, WORD_LIKE, ""), 8)
+    random = looks_random(value) & ((F.col("kind") != LOOSE_KIND[0]) | rest)
     named = spans.select(
         F.sha2("value", 256).alias("value_hash"),
         F.concat(F.lit("="), "owner").alias("owner"),
         "repository",
-        (F.col("kind").isin(SURE_KINDS) | looks_random(F.col("value"))).alias("likely"),
+        (F.col("kind").isin(SURE_KINDS) | random).alias("likely"),
     ).fillna("", ["owner", "repository"])
     owners = named.groupBy("value_hash", "owner").agg(F.max("likely").alias("likely"))
     owners = owners.groupBy("value_hash").agg(F.count(F.lit(1)).alias("n_owners"), F.max("likely").alias("likely"))
     repositories = named.select("value_hash", "repository").distinct().groupBy("value_hash").agg(F.count(F.lit(1)).alias("n_repositories"))
     return owners.join(repositories, "value_hash").select(
-        "value_hash", "n_repositories", "n_owners", (F.col("likely") & (F.col("n_owners") <= max_owners)).alias("live")
+        "value_hash",
+        "n_repositories",
+        "n_owners",
+        (F.col("likely") & (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)).alias("live"),
     )
 
 
