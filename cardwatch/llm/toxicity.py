@@ -19,9 +19,8 @@ from cardwatch.llm.text import _LOWER, count_chunks, fold, read_table, sum_chunk
 
 GRAM_SIZES = (4, 5, 6, 7)
 BITS = 20
-#: Most n-grams that the classifier uses, and the least number of standard errors by
-#: which the ratio of each differs from zero.
-MAX_FEATURES = 4096
+#: The least number of standard errors by which the ratio of an n-gram in use differs
+#: from zero.
 LEAST_ERRORS = 4.5
 #: Most labelled texts that the regression is fitted on; the ratios use all of them.
 FIT_TEXTS = 20_000
@@ -60,9 +59,9 @@ def found_features(data: np.ndarray, offsets: np.ndarray, feature: np.ndarray) -
         at = np.flatnonzero(feature[slots] >= 0)
         text = np.searchsorted(offsets, at, side="right") - 1
         whole = at + n <= offsets[text + 1]
-        pairs.append(text[whole] * MAX_FEATURES + feature[slots[at[whole]]])
+        pairs.append((text[whole] << BITS) + feature[slots[at[whole]]])
     both = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
-    return both // MAX_FEATURES, both % MAX_FEATURES
+    return both >> BITS, both & ((1 << BITS) - 1)
 
 
 def _feature_index(slots: np.ndarray) -> np.ndarray:
@@ -103,7 +102,6 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     ratio = np.log((counts[1] + 1) / (bad + 2)) - np.log((counts[0] + 1) / (clean + 2))
     errors = np.abs(ratio) / np.sqrt(1 / (counts[1] + 1) + 1 / (counts[0] + 1))
     used = np.flatnonzero((errors >= LEAST_ERRORS) & (counts.sum(axis=0) > 0))
-    used = np.sort(used[np.argsort(-errors[used], kind="stable")][:MAX_FEATURES])
     every = max(1, -(-(clean + bad) // FIT_TEXTS))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from cardwatch.llm.toxicity import document_toxicity, toxicity_scores
+from cardwatch.llm.toxicity import document_toxicity, fit_toxicity, toxicity_scores
 from tests.llm.helpers import ODD_TEXTS, documents, fold
 
 
@@ -32,6 +32,14 @@ def test_held_out_labels_and_other_columns_do_not_matter(spark):
     assert min(r.score for i, r in first.items() if i >= 8 and i % 2 == 0) > 0.5 > max(r.score for i, r in first.items() if i >= 8 and i % 2)
 
 
+def test_every_clear_ngram_is_used(spark):
+    # Made up for the test: toxic texts that share thousands of n-grams.
+    insult = " ".join(f"zork{i * 7919 % 100_003}" for i in range(800))
+    labelled = documents(spark, [insult if i % 2 else "calm words" for i in range(300)]).withColumn("toxic", (F.col("doc_id") % 2).cast("int"))
+    used, weights, _ = fit_toxicity(labelled)
+    assert len(used) == len(weights) > 8000 and np.count_nonzero(weights) == len(used)
+
+
 def test_no_labels_or_no_texts(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
