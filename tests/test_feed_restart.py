@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,24 @@ def test_relanded_file_restart_and_replay_keep_every_row_once(spark, scratch):
     assert [r.reason for r in again.quarantine(spark).collect()] == ["relanded"]
 
 
+def test_old_files_are_read_and_every_batch_is_reported(spark, scratch):
+    os.mkdir(f"{scratch}/landing")
+    line = ",".join(["1.0"] * 30 + ["0"])
+    for i, year in enumerate([1971, 2024, 2024, 2024, 2024]):
+        path = f"{scratch}/landing/f{i}.csv"
+        with open(path, "w") as f:
+            f.write(",".join(COLUMNS) + f"\n{line}")
+        at = dt.datetime(year, 1, 1 + i).timestamp()
+        os.utime(path, (at, at))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        ingest = FeedIngest(f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint")
+        assert [p["batchId"] for p in ingest.run(spark)] == [0, 1, 2, 3, 4]
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert ingest.typed_rows(spark).count() == 5
+
+
 def test_anchor_survives_a_restart(spark, scratch):
     first = run_anchor(f"{scratch}/sink")
     assert run_anchor(f"{scratch}/sink", dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)) == first
