@@ -33,6 +33,8 @@ MEASUREMENT = "fraud_detection"
 APPROACH_IQR = "IQR"
 APPROACH_RF = "RandomForest"
 APPROACH_IFOREST = "IsolationForest"
+APPROACH_CASCADE = "IQRThenForest"
+APPROACH_FIXED_IFOREST = "FixedIsolationForest"
 
 
 def transaction_schema(with_id: bool = True) -> T.StructType:

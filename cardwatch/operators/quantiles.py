@@ -1,11 +1,11 @@
 """Exact and approximate quantiles without holding a column in one task.
 
-Exact selection (``select_ranks``) narrows each requested rank to a bracket of
+Exact selection (``ranked_values``) narrows each requested rank to a bracket of
 values with an approximate sketch (``percentile_approx``), counts the rows
 below the bracket, and repeats until the bracket is small; only then are the
 bracketed values sorted to pick the exact rank. Memory per task is bounded by
-``max_exact`` rows no matter how large the column is, and a value repeated
-by a third of all rows collapses the bracket to that value at once.
+``max_exact`` rows no matter how large the column is. A value repeated by a
+third of all rows becomes an end of the bracket, which leaves it out.
 """
 
 from __future__ import annotations
@@ -14,19 +14,10 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardwatch.functions.numeric import nan_to_null
-
-_BRACKET_SCHEMA = T.StructType(
-    [
-        T.StructField("bid", T.IntegerType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-    ]
-)
-
+from cardwatch.session import broadcast_few, cut_lineage
+from cardwatch.session import cut_lineage
 
 def to_long(df: DataFrame, cols: list[str], key_cols: list[str] | None = None) -> DataFrame:
     """Unpivots ``cols`` to (``key``, ``value``) rows, dropping null and NaN values.
@@ -47,108 +38,86 @@ def to_long(df: DataFrame, cols: list[str], key_cols: list[str] | None = None) -
     return stacked.select(key.alias("key"), F.col("kv.value").alias("value")).where(F.col("value").isNotNull())
 
 
+def _narrow(values: DataFrame, state: DataFrame, grid: int) -> DataFrame:
+    """One step of ``ranked_values``: two values of a sketch on either side of the rank cut
+    the bracket; the part that holds the rank is the next one, or the cut value itself."""
+    target = ["key", "asked"]
+    inside = values.join(state, "key").where(_INSIDE)
+    sketch = inside.groupBy(*target).agg(F.percentile_approx("value", [i / grid for i in range(grid + 1)], 20 * grid).alias("cuts"))
+    at = F.col("rank") / F.col("size") * grid
+    cuts = state.join(sketch, target).select(
+        *state.columns,
+        F.get("cuts", F.greatest(F.floor(at) - 2, F.lit(0)).cast("int")).alias("a"),
+        F.get("cuts", F.least(F.ceil(at) + 2, F.lit(grid)).cast("int")).alias("b"),
+    )
+    tests = {"below": "value < a", "at_a": "value = a", "between": "value > a and value < b", "at_b": "value = b and b > a"}
+    counted = values.join(cuts, "key").where(_INSIDE).groupBy(*target).agg(*(F.count_if(F.expr(t)).alias(c) for c, t in tests.items()))
+    none, zero = F.lit(None).cast("double"), F.lit(0).cast("long")
+    past_a = F.col("below") + F.col("at_a")
+    past_b = past_a + F.col("between") + F.col("at_b")
+
+    def bracket(rank, size, lo, hi, found=none):
+        return F.struct(*(c.alias(name) for c, name in zip((rank, size, lo, hi, found), ("rank", "size", "lo", "hi", "found"))))
+
+    rank, lo, hi, a, b = (F.col(c) for c in ("rank", "lo", "hi", "a", "b"))
+    part = (
+        F.when(rank <= F.col("below"), bracket(rank, F.col("below"), lo, a))
+        .when(rank <= past_a, bracket(rank, zero, lo, hi, a))
+        .when(rank <= past_a + F.col("between"), bracket(rank - past_a, F.col("between"), a, b))
+        .when(rank <= past_b, bracket(rank, zero, lo, hi, b))
+        .otherwise(bracket(rank - past_b, F.col("size") - past_b, b, hi))
+    )
+    return cuts.join(counted, target).select(*target, part.alias("part")).select(*target, "part.*")
+
+
+_INSIDE = "(lo is null or value > lo) and (hi is null or value < hi)"
+#: Most ranks asked for at once whose brackets are broadcast, at about 60 bytes each.
+BROADCAST_RANKS = 200_000
+
+
+def ranked_values(values: DataFrame, ranks: DataFrame, largest: int | None = None, max_exact: int = 1_000_000, grid: int = 1000) -> DataFrame:
+    """The exact ``value`` at each 1-based ``asked`` rank among the sorted values of ``key``.
+
+    ``values`` has ``key`` and ``value`` (no nulls or NaN); ``ranks`` has ``key``, ``asked``
+    and ``size``, the number of the key's values. A bracket of over ``max_exact`` rows is cut
+    again until it is smaller or has closed on one value; each cut leaves at most about a
+    hundredth of its rows. ``largest`` saves a pass when the greatest size is known."""
+    none = F.lit(None).cast("double")
+    state = ranks.select("key", "asked", F.col("asked").alias("rank"), "size", none.alias("lo"), none.alias("hi"), none.alias("found"))
+    settled = None
+    while (largest if largest is not None else state.agg(F.max("size")).first()[0] or 0) > max_exact:
+        large = F.col("size") > max_exact
+        done = state.where(~large)
+        settled = done if settled is None else settled.unionByName(done)
+        state, largest = broadcast_few(_narrow(values, broadcast_few(state.where(large), BROADCAST_RANKS), grid), BROADCAST_RANKS), None
+    if settled is not None:
+        state = broadcast_few(settled.unionByName(state), BROADCAST_RANKS)
+    elif largest is not None:
+        state = F.broadcast(state)
+    counted = values.join(state.where("found is null"), "key").where(_INSIDE).groupBy("key", "asked", "value").agg(F.count("value").alias("same"), F.first("rank").alias("rank"))
+    up_to = F.sum("same").over(Window.partitionBy("key", "asked").orderBy("value"))
+    picked = counted.withColumn("up_to", up_to).where("up_to >= rank and up_to - same < rank").select("key", "asked", "value")
+    if settled is None:
+        return picked
+    return picked.unionByName(state.where("found is not null").select("key", "asked", F.col("found").alias("value")))
+
+
 def select_ranks(
-    long_df: DataFrame,
-    targets: list[tuple[str, int]],
-    counts: dict[str, int] | None = None,
-    max_exact: int = 1_000_000,
-    grid: int = 1000,
-    max_rounds: int = 12,
+    long_df: DataFrame, targets: list[tuple[str, int]], counts: dict[str, int] | None = None, max_exact: int = 1_000_000, grid: int = 1000
 ) -> dict[tuple[str, int], float]:
-    """Exact values at 1-based ``rank`` among the sorted values of each ``key``.
+    """Exact values at 1-based ranks of a few keys: {(key, rank): value}.
 
-    ``long_df`` has columns ``key`` (string) and ``value`` (double, no nulls).
-    Returns {(key, rank): value}; ranks outside 1..n are left out.
-    """
+    ``long_df`` has columns ``key`` (string) and ``value`` (double, no nulls). Ranks outside
+    1..n are left out."""
     if not targets:
         return {}
-    spark = long_df.sparkSession
-    accuracy = 20 * grid
-    state = [
-        {"bid": i, "key": k, "rank": int(r), "lo": None, "hi": None, "done": None}
-        for i, (k, r) in enumerate(targets)
-    ]
-
-    def in_brackets(items):
-        btab = spark.createDataFrame([(s["bid"], s["key"], s["lo"], s["hi"]) for s in items], _BRACKET_SCHEMA)
-        j = long_df.join(F.broadcast(btab), "key")
-        return j.where(
-            (F.col("lo").isNull() | (F.col("value") >= F.col("lo")))
-            & (F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
-        )
-
     counts = counts if counts is not None else key_counts(long_df)
-    for s in state:
-        s["size"] = counts.get(s["key"], 0)
-        if not 1 <= s["rank"] <= s["size"]:
-            s["done"] = "out"
-
-    for _ in range(max_rounds):
-        big = [s for s in state if s["done"] is None and s["size"] > max_exact]
-        if not big:
-            break
-        probs = [i / grid for i in range(grid + 1)]
-        qs = {
-            r["bid"]: r["q"]
-            for r in in_brackets(big)
-            .groupBy("bid")
-            .agg(F.percentile_approx("value", probs, accuracy).alias("q"))
-            .collect()
-        }
-        for s in big:
-            q = qs[s["bid"]]
-            f = s["rank"] / s["size"]
-            lo_i, hi_i = max(0, math.floor(f * grid) - 2), min(grid, math.ceil(f * grid) + 2)
-            new_lo = None if lo_i == 0 else float(q[lo_i])
-            new_hi = None if hi_i == grid else float(q[hi_i])
-            s["new_lo"] = s["lo"] if new_lo is None else new_lo
-            s["new_hi"] = s["hi"] if new_hi is None else new_hi
-        moved = {
-            r["bid"]: (r["below"], r["inside"])
-            for r in in_brackets(big)
-            .join(
-                spark.createDataFrame(
-                    [(s["bid"], s["new_lo"], s["new_hi"]) for s in big], "bid int, nlo double, nhi double"
-                ),
-                "bid",
-            )
-            .groupBy("bid")
-            .agg(
-                F.count_if(F.col("nlo").isNotNull() & (F.col("value") < F.col("nlo"))).alias("below"),
-                F.count_if(
-                    (F.col("nlo").isNull() | (F.col("value") >= F.col("nlo")))
-                    & (F.col("nhi").isNull() | (F.col("value") <= F.col("nhi")))
-                ).alias("inside"),
-            )
-            .collect()
-        }
-        for s in big:
-            below, inside = moved[s["bid"]]
-            s["rank"] -= below
-            s["size"] = inside
-            s["lo"], s["hi"] = s["new_lo"], s["new_hi"]
-            if s["lo"] is not None and s["lo"] == s["hi"]:
-                s["done"] = s["lo"]
-
-    result: dict[tuple[str, int], float] = {}
-    pending = [s for s in state if s["done"] is None]
-    if pending:
-        counted = in_brackets(pending).groupBy("bid", "value").count()
-        w = Window.partitionBy("bid").orderBy("value")
-        picked = (
-            counted.withColumn("cum", F.sum("count").over(w))
-            .join(spark.createDataFrame([(s["bid"], s["rank"]) for s in pending], "bid int, r long"), "bid")
-            .where((F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("count") < F.col("r")))
-            .select("bid", "value")
-            .collect()
-        )
-        got = {r["bid"]: r["value"] for r in picked}
-        for s in pending:
-            s["done"] = got.get(s["bid"], "out")
-    for (k, r), s in zip(targets, state):
-        if s["done"] != "out":
-            result[(k, int(r))] = float(s["done"])
-    return result
+    asked = sorted({(k, int(r), counts[k]) for k, r in targets if 1 <= r <= counts.get(k, 0)})
+    if not asked:
+        return {}
+    ranks = long_df.sparkSession.createDataFrame(asked, "key string, asked long, size long")
+    found = ranked_values(long_df, ranks, max(size for _, _, size in asked), max_exact, grid)
+    return {(r["key"], r["asked"]): float(r["value"]) for r in found.collect()}
 
 
 def key_counts(long_df: DataFrame) -> dict[str, int]:
@@ -205,3 +174,19 @@ def approx_quantiles(long_df: DataFrame, probs: list[float], relative_error: flo
     accuracy = max(1, math.ceil(1.0 / relative_error))
     rows = long_df.groupBy("key").agg(F.percentile_approx("value", probs, accuracy).alias("q")).collect()
     return {(r["key"], p): (float(r["q"][i]) if r["q"] else None) for r in rows for i, p in enumerate(probs)}
+
+
+
+def quantile_by_key(df: DataFrame, key: str, value: str, p: float, **kw) -> DataFrame:
+    """``key`` and ``quantile``: the interpolated ``p``-quantile of each key's values.
+
+    The same numbers as ``interpolated_quantiles``, for any number of keys; none is gathered
+    on the driver. Null values are left out."""
+    values = df.select(F.col(key).alias("key"), F.col(value).cast("double").alias("value")).where("value is not null")
+    place = F.lit(p) * (F.col("size") - 1)
+    sizes = cut_lineage(values.groupBy("key").agg(F.count("value").alias("size")).withColumn("share", place - F.floor(place)))
+    low = F.floor(place) + 1
+    asked = F.explode(F.array_distinct(F.array(low, F.least(low + 1, F.col("size")))))
+    found = ranked_values(values, broadcast_few(sizes.select("key", asked.alias("asked"), "size"), BROADCAST_RANKS), **kw)
+    ends = found.groupBy("key").agg(F.min("value").alias("a"), F.max("value").alias("b"))
+    return sizes.join(ends, "key").select(F.col("key").alias(key), (F.col("a") + F.col("share") * (F.col("b") - F.col("a"))).alias("quantile"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.numeric import nan_to_null
+from cardwatch.session import broadcast_few
 
 
 @dataclass(frozen=True)
@@ -65,22 +66,26 @@ def fit_minmax(df: DataFrame, features: list[str], with_count: bool = False) ->
     )
 
 
-def minmax_by_group(df: DataFrame, features: list[str], group: str, out: str = "scaled") -> DataFrame:
+#: Most groups whose ranges are broadcast, at about 500 bytes each.
+BROADCAST_GROUPS = 20_000
+
+
+def minmax_by_group(df: DataFrame, features: list[str], group: str, out: str = "scaled", count_as: str | None = None) -> DataFrame:
     """Min-max scaling fitted separately within each group (e.g. each micro-batch).
 
-    Group ranges come from one aggregation joined back on the group key, so the
-    number of groups is not limited by driver memory.
-    """
-    aggs = []
+    Group ranges come from one aggregation. They are broadcast while they are few, so the
+    rows are not shuffled by group; more are joined. ``count_as`` adds the group's size."""
+    aggs = [F.count("*").alias("__n")]
     for c in features:
         aggs += [F.min(c).alias(f"__lo_{c}"), F.max(c).alias(f"__hi_{c}")]
     ranges = df.groupBy(group).agg(*aggs)
-    joined = df.join(ranges, group)
+    joined = df.join(broadcast_few(ranges, BROADCAST_GROUPS), group)
     parts = []
     for c in features:
         lo, hi = F.col(f"__lo_{c}"), F.col(f"__hi_{c}")
         parts.append(F.when(hi == lo, F.when(F.col(c).isNotNull(), F.lit(0.5))).otherwise((F.col(c) - lo) / (hi - lo)))
-    return joined.withColumn(out, F.array(*parts)).drop(*[x for c in features for x in (f"__lo_{c}", f"__hi_{c}")])
+    counted = [F.col("__n").alias(count_as)] if count_as else []
+    return joined.select(*df.columns, F.array(*parts).alias(out), *counted)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardwatch import columns as C
 from cardwatch.functions.arrays import pack
 from cardwatch.operators.drift import rescale_from_batch
+from cardwatch.operators.keyed_iforest import flag_by_group
 from cardwatch.operators.profiling import profile
 from cardwatch.operators.scaling import fit_minmax, minmax_by_group
 from cardwatch.plans.feed import clean_feed_rows
@@ -19,6 +20,7 @@ from cardwatch.session import scratch_path
 from cardwatch.sources import feed, points
 from cardwatch.sources.tables import drift_rule, read_feed_lines, read_history, read_point_store
 from cardwatch.functions.numeric import all_present
+from cardwatch.streaming.detectors import batch_seed
 
 
 def stream_batch_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,14 @@ def stream_batch_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return minmax_by_group(rows, C.MODEL_FEATURES, "batch_id").select("file_name", "line_no", "batch_id", "scaled")
 
 
+def keyed_adaptive_iforest(spark: SparkSession, data_dir: str, n_trees: int = 100) -> DataFrame:
+    """Backfill of the adaptive detector: each batch's own isolation forest flags its most
+    isolated one percent, all batches in one pass. The stream gives every line the same score."""
+    scaled = minmax_by_group(clean_feed_rows(spark, data_dir), C.MODEL_FEATURES, "batch_id").select("file_name", "line_no", "batch_id", "scaled")
+    flagged = flag_by_group(scaled, "batch_id", "scaled", ["file_name", "line_no"], batch_seed(F.col("batch_id")), n_trees)
+    return flagged.select("file_name", "line_no", "batch_id", "score", "is_anomaly")
+
+
 def stream_frozen_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = read_history(spark, data_dir).where(all_present(C.MODEL_FEATURES))
     scaler = fit_minmax(hist, C.MODEL_FEATURES)

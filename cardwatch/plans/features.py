@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch import columns as C
 from cardwatch.functions.arrays import pack
 from cardwatch.functions.numeric import all_present
+from cardwatch.operators import sampling
 from cardwatch.operators.drift import rescale_from_batch as rescale
 from cardwatch.operators.ordering import with_position
 from cardwatch.operators.sampling import class_counts, random_oversample as oversample, split_side
@@ -50,6 +51,12 @@ def random_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return oversample(h).select(C.TXN_ID, "copy_no", *C.TRANSACTION_COLUMNS)
 
 
+def bootstrap_oversample(spark: SparkSession, data_dir: str, seed: int = 3445) -> DataFrame:
+    """The history balanced by a random resample of its fraud rows, drawn with replacement."""
+    rows = sampling.bootstrap_oversample(read_history(spark, data_dir), seed=seed)
+    return rows.select(C.TXN_ID, "copy_no", *C.TRANSACTION_COLUMNS)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     h = read_history(spark, data_dir)
     before = class_counts(h)

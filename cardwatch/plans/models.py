@@ -24,7 +24,7 @@ MODEL_REPORT_SCHEMA = "model string, n_test long, tn long, fp long, fn long, tp
 
 def detector_state(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DetectorState:
     """The saved live detectors in ``model_dir``, or freshly fitted ones."""
-    if model_dir and DetectorState.exists(model_dir):
+    if model_dir and DetectorState.exists(model_dir, spark):
         return DetectorState.load(model_dir, spark)
     state, _ = fit_detectors(read_history(spark, data_dir))
     if model_dir:
@@ -39,7 +39,7 @@ def startup_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None
     state.save(model_dir or scratch_path(spark, "models"), spark)
     test = state.fences.flag(test, "iqr_flag")
     test = state.forest_scores(test)
-    test = state.iforest.flag(test, "scaled", "if_score", "if_flag").persist()
+    test = state.isolation_flags(test).persist()
     rows = [
         ("IQR", *classifiers.holdout_report(test, C.LABEL, "iqr_flag")),
         ("RandomForest", *classifiers.holdout_report(test, C.LABEL, "rf_flag", "probability")),
@@ -110,7 +110,10 @@ def random_forest_flag(spark: SparkSession, data_dir: str, model_dir: str | None
 def random_forest_retrain(
     spark: SparkSession, data_dir: str, from_batch: int = 20, model_dir: str | None = None, replace_live: bool = False
 ) -> DataFrame:
-    """Retrains the forest on recent labelled feed rows (balanced once)."""
+    """Retrains the forest on recent labelled feed rows (balanced once).
+
+    With ``replace_live`` it becomes the forest of the saved state in ``model_dir``; the other
+    detectors there stay as they are."""
     rows = feed_rows(spark, data_dir).where((F.col("batch_id") >= from_batch) & all_present(C.TRANSACTION_COLUMNS))
     rows = rows.withColumn("txn_id", F.xxhash64("file_name", "line_no")).withColumn(
         "split", split_side(["file_name", "line_no"])
@@ -119,8 +122,7 @@ def random_forest_retrain(
     scaler = fit_minmax(balanced, C.MODEL_FEATURES)
     forest = classifiers.fit(classifiers.random_forest(20, 20, 32), scaler.transform(balanced), "scaled")
     if replace_live and model_dir:
-        scaler.save(f"{model_dir}/scaler", spark)
-        forest.write().overwrite().save(f"{model_dir}/forest")
+        DetectorState.load(model_dir, spark).with_forest(forest, scaler).save(model_dir, spark)
     scored = classifiers.fraud_probability(forest, scaler.transform(rows.where("split = 'test'")), "scaled")
     scored = scored.withColumn("pred", (F.col("probability") > 0.5).cast("int")).persist()
     report = ("retrained", *classifiers.holdout_report(scored, C.LABEL, "pred", "probability"))
@@ -171,8 +173,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
     def scores(s: DetectorState, suffix: str) -> DataFrame:
         d = s.fences.flag(h, "iqr")
         d = s.forest_scores(d)
-        complete = F.when(all_present(C.MODEL_FEATURES), F.col("scaled"))
-        d = s.iforest.flag(d.withColumn("scaled", complete), "scaled", "if_score", "if_flag")
+        d = s.isolation_flags(d)
         return d.select(
             C.TXN_ID,
             F.explode(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +33,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_few(df: DataFrame, most_rows: int) -> DataFrame:
+    """``df``, computed once, and marked for broadcast if it has at most ``most_rows`` rows.
+
+    Larger tables are left to an ordinary join."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= most_rows else df

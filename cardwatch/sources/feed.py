@@ -23,7 +23,7 @@ from cardwatch.functions.numeric import (
     trim_space,
 )
 from cardwatch.operators.ordering import with_position
-from cardwatch.session import cut_lineage
+from cardwatch.session import broadcast_few, cut_lineage
 
 N_FIELDS = len(C.TRANSACTION_COLUMNS)
 #: Most files whose table is broadcast, at about 100 bytes each.
@@ -74,13 +74,6 @@ def accepted_files(lines: DataFrame) -> DataFrame:
     return with_position(ordered, ["landed_us", "file_name"], "batch_id").drop("landed_us")
 
 
-def _broadcast_few(files: DataFrame) -> DataFrame:
-    """The file table, computed once; broadcast unless it has very many files, so that
-    the feed's text is not shuffled by file."""
-    files = cut_lineage(files)
-    return F.broadcast(files) if files.count() <= BROADCAST_FILES else files
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines (line_no > 0) with their ``fields`` and ``n_fields``."""
     data = lines.where((F.col("line_no") > 0) & (strip_line_end(F.col("line")) != ""))
@@ -102,7 +95,7 @@ def typed_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """One typed row per kept data line of an accepted file:
     file_name, line_no, batch_id and the 31 columns (bad numbers become null)."""
     files = files if files is not None else accepted_files(lines)
-    kept = split_lines(lines).join(_broadcast_few(files), ["file_name", "landed_at"])
+    kept = split_lines(lines).join(broadcast_few(files, BROADCAST_FILES), ["file_name", "landed_at"])
     return kept.where(F.col("n_fields") == N_FIELDS).select(
         "file_name", "line_no", F.col("batch_id").cast("long").alias("batch_id"), *typed_columns(F.col("fields"))
     )
@@ -128,7 +121,7 @@ def rejections(lines: DataFrame) -> DataFrame:
         "file_name", "landed_at", F.lit(0).alias("line_no"), F.lit("bad_header").alias("reason"),
         F.lit(None).cast("int").alias("n_fields"), F.col("header").alias("line"),
     )
-    acc = _broadcast_few(land.where("accepted").select("file_name", "landed_at"))
+    acc = broadcast_few(land.where("accepted").select("file_name", "landed_at"), BROADCAST_FILES)
     wrong = split_lines(lines).join(acc, ["file_name", "landed_at"]).where(F.col("n_fields") != N_FIELDS).select(
         "file_name", "landed_at", "line_no", F.lit("field_count").alias("reason"), "n_fields", "line"
     )
@@ -138,7 +131,7 @@ def rejections(lines: DataFrame) -> DataFrame:
 def cells(lines: DataFrame) -> DataFrame:
     """One row per cell of the 31-field data lines of accepted files:
     file_name, line_no, position (1..31), column_name, cell (unquoted) and value."""
-    acc = _broadcast_few(landings(lines).where("accepted").select("file_name", "landed_at"))
+    acc = broadcast_few(landings(lines).where("accepted").select("file_name", "landed_at"), BROADCAST_FILES)
     rows = split_lines(lines).join(acc, ["file_name", "landed_at"]).where(F.col("n_fields") == N_FIELDS)
     names = F.array(*[F.lit(c) for c in C.TRANSACTION_COLUMNS])
     exploded = rows.select("file_name", "line_no", F.posexplode("fields").alias("pos", "cell"))
