@@ -48,6 +48,9 @@ COUNT_BITS = 20
 LEAF = 32
 #: Documents of a bucket that one task compares; larger buckets are split in blocks.
 BLOCK = 20_000
+#: Shingles per fine group, on average at most. In the tree's few groups the counts of two
+#: long texts are much alike whatever they say; in fine groups they are not.
+FINE = 4
 FILTER_BITS = 22
 
 
@@ -128,6 +131,19 @@ def signatures(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, n_shingles long, set_hash long, first array<long>")
 
 
+def fine_groups(n: np.ndarray) -> np.ndarray:
+    """The number of fine groups for sets of ``n`` shingles, as a power of two."""
+    return np.ceil(np.log2(np.maximum(n / FINE, GROUPS))).astype(np.int64)
+
+
+def fine_overlap(a: np.ndarray, b: np.ndarray) -> int:
+    """A bound of the overlap of two sets from their fine counts. Groups are ranges of the
+    hashes, so the longer list folds onto the shorter."""
+    if len(a) > len(b):
+        a, b = b, a
+    return int(np.minimum(a, b.reshape(len(a), -1).sum(axis=1)).sum())
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """Shingle sets and points of the documents in ``wanted`` (and a few more)."""
     bitmap = key_bitmap(wanted.select(F.xxhash64("doc_id").alias("h")), "h", FILTER_BITS)
@@ -140,19 +156,25 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 owner = np.repeat(np.arange(end - first), np.diff(bounds))
                 group = (values % np.uint64(GROUPS)).astype(np.int64)
                 points = np.bincount(owner * GROUPS + group, minlength=(end - first) * GROUPS).astype(np.int32)
+                bits = fine_groups(np.diff(bounds))
+                fine = [
+                    np.bincount((values[a:b] >> np.uint64(HASH_BITS - k)).astype(np.int64), minlength=1 << k).astype(np.uint16).tobytes()
+                    for a, b, k in zip(bounds[:-1], bounds[1:], bits.tolist())
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(first, end - first),
                         _lists(values, bounds),
                         pa.array([p.tobytes() for p in points.reshape(-1, GROUPS)], pa.binary()),
+                        pa.array(fine, pa.binary()),
                     ],
-                    ["doc_id", "shingles", "point"],
+                    ["doc_id", "shingles", "point", "fine"],
                 )
 
     rows = docs.select(
         docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"), slot(F.xxhash64(docs["doc_id"].cast("long")), FILTER_BITS).alias("slot")
     )
-    return rows.mapInArrow(build, "doc_id long, shingles array<long>, point binary")
+    return rows.mapInArrow(build, "doc_id long, shingles array<long>, point binary, fine binary")
 
 
 def least_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -198,6 +220,7 @@ def _bucket_pairs(most: int | None):
         rows = rows.sort_values("bucket", kind="stable")
         ids, roots, side, bucket = (rows[c].to_numpy() for c in ("doc_id", "root", "side", "bucket"))
         points = np.frombuffer(b"".join(rows["point"]), dtype=np.int32).reshape(-1, GROUPS)
+        fine, sizes = [np.frombuffer(f, dtype=np.uint16) for f in rows["fine"]], points.sum(axis=1)
         cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(rows))
         left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for start, end in zip(cuts[:-1], cuts[1:]):
@@ -209,6 +232,9 @@ def _bucket_pairs(most: int | None):
                 found, bound = tree.partners(points[start + i])
                 other = (r[found] != r[i]) & ((s[found] != s[i]) | (s[i] == 2))
                 found, bound = found[other] + start, bound[other]
+                enough = least_overlap(sizes[start + i], sizes[found])
+                possible = [fine_overlap(fine[start + i], fine[k]) >= least for k, least in zip(found, enough)]
+                found, bound = found[possible], bound[possible]
                 if most is not None:
                     found = found[np.lexsort((ids[found], -bound))[:most]]
                 if len(found):
@@ -241,7 +267,7 @@ def _tree_pairs(buckets: DataFrame, roots: DataFrame, sets: DataFrame, most: int
         F.greatest("block", "other").alias("j"),
         F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int")).alias("side"),
     )
-    rows = rows.join(sets.select("doc_id", "point"), "doc_id")
+    rows = rows.join(sets.select("doc_id", "point", "fine"), "doc_id")
     return rows.groupBy("bin", "i", "j").applyInPandas(_bucket_pairs(most), "a long, b long").distinct()
 
 

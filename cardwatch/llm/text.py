@@ -71,19 +71,23 @@ CHUNK = 4096
 
 
 def count_chunks(counts: np.ndarray) -> pa.RecordBatch:
-    """Rows of (chunk, counts) that ``sum_chunks`` adds up."""
-    parts = counts.astype(np.int64).reshape(-1, CHUNK)
-    used = np.flatnonzero(parts.any(axis=1))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["chunk", "counts"]
-    )
+    """Rows of (chunk, counts) that ``sum_chunks`` adds up. A chunk's numbers take as many
+    bytes as its largest one needs."""
+    parts = counts.reshape(-1, CHUNK)
+    most = parts.max(axis=1)
+    used = np.flatnonzero(most)
+    packed = [parts[i].astype(np.min_scalar_type(most[i])).tobytes() for i in used]
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(packed, pa.binary())], ["chunk", "counts"])
 
 
-def _add_counts(key, table):
+def _add_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tasks' counts of one chunk arrive in batches, so their number does not matter."""
     total = np.zeros(CHUNK, dtype=np.int64)
-    for value in table["counts"]:
-        total += np.frombuffer(value.as_py(), dtype=np.int64)
-    return pa.table({"chunk": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+    for batch in batches:
+        for value in batch["counts"]:
+            packed = value.as_buffer()
+            total += np.frombuffer(packed, dtype=f"u{packed.size // CHUNK}").astype(np.int64)
+    yield pa.RecordBatch.from_pydict({"chunk": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
 def add_chunks(df: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def sum_chunks(df: DataFrame, size: int) -> np.ndarray:
 # --- Vectorised words of whole Arrow columns -------------------------------------
 
 #: Text is handled in pieces of about this many bytes, so memory does not grow with a batch.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 #: Most texts in a piece; a text's place in it fits 10 bits.
 PIECE_TEXTS = 1024
 
@@ -160,6 +164,36 @@ def prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up[: n + 1], down[: n + 1]
 
 
+#: Words are hashed in blocks of this many bytes.
+_BLOCK = 1 << 18
+_PLACES = np.multiply.accumulate(np.append(np.uint64(1), np.full(_BLOCK - 1, _MULTIPLIER)))
+
+
+def _word_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum over each word's bytes of their codes times the multiplier's power at their
+    place in the word, modulo 2^64."""
+    out = np.zeros(len(starts), dtype=np.uint64)
+    k = 0
+    while k < len(starts):
+        stop = int(np.searchsorted(ends, starts[k] + _BLOCK, side="right"))
+        if stop <= k:
+            # A word longer than a block is summed up in parts.
+            total = 0
+            for at in range(starts[k], ends[k], _BLOCK):
+                part = data[at : min(at + _BLOCK, ends[k])]
+                total += pow(int(_MULTIPLIER), int(at - starts[k]), 1 << 64) * int(np.sum(_BYTE_CODE[part] * _PLACES[: len(part)], dtype=np.uint64))
+            out[k] = np.uint64(total % (1 << 64))
+            k += 1
+            continue
+        first, last = starts[k], ends[stop - 1]
+        begins = starts[k:stop] - first
+        place = np.arange(last - first) - np.repeat(begins, np.diff(np.append(begins, last - first)))
+        block = data[first:last]
+        out[k:stop] = np.add.reduceat(np.where(_IS_GAP[block], np.uint64(0), _BYTE_CODE[block] * _PLACES[place]), begins)
+        k = stop
+    return out
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Hash every word: (hash of each word, first word of each text and one more
     bound, first byte of each word and the byte after it). No word spans two texts."""
@@ -176,10 +210,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> t
     ends_text = inner[inner > 0] - 1
     last[ends_text] = ~gap[ends_text]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = prefix_powers(len(data))
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix(_word_sums(data, starts, ends) + (ends - starts).astype(np.uint64))
     return hashes, np.searchsorted(starts, offsets), (starts, ends)
 
 

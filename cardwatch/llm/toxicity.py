@@ -2,7 +2,7 @@
 
 A feature says whether an n-gram of UTF-8 bytes occurs in the text. It is scaled by the
 naive Bayes log-count ratio of the n-gram, learnt from all labelled texts; logistic
-regression then weighs the scaled features. Only n-grams whose ratio is clearly
+regression, trained on the executors, then weighs the scaled features. Only n-grams whose ratio is clearly
 different from zero are used, so long texts do not gather noise.
 """
 
@@ -12,19 +12,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cardwatch.llm.text import _LOWER, count_chunks, fold, read_table, sum_chunks, utf8_pieces
+from cardwatch.session import broadcast_few
 
 GRAM_SIZES = (4, 5, 6, 7)
 BITS = 20
 #: The least number of standard errors by which the ratio of an n-gram in use differs
 #: from zero.
 LEAST_ERRORS = 4.5
-#: Most labelled texts that the regression is fitted on; the ratios use all of them.
-FIT_TEXTS = 20_000
 CUTOFF = 0.3
+#: About how many labelled texts, chosen by their ids' hash, the regression is fitted on.
+FIT_TEXTS = 20_000
+#: Strength of the pull of all weights towards zero, against the sum of the texts' losses.
+PENALTY = 2.0
+#: Most labels that are broadcast, at about 40 bytes each.
+BROADCAST_LABELS = 500_000
+_FEATURES = StructType([StructField("toxic", DoubleType()), StructField("features", VectorUDT())])
 
 
 def gram_slots(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,23 +79,31 @@ def _feature_index(slots: np.ndarray) -> np.ndarray:
     return index
 
 
-def fit_logistic(text: np.ndarray, feature: np.ndarray, ratio: np.ndarray, toxic: np.ndarray, penalty: float = 2.0) -> tuple[np.ndarray, float]:
-    """Weights of the scaled features and the intercept, by gradient steps (Adam)."""
-    weights = np.zeros(len(ratio) + 1)
-    weights[-1] = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 19))
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    value = ratio[feature]
-    for step in range(1, 401 if len(toxic) else 1):
-        margin = np.bincount(text, weights[feature] * value, len(toxic)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
-        slope = np.append(np.bincount(feature, error[text] * value, len(ratio)) + penalty * weights[:-1], error.sum()) / len(toxic)
-        mean = 0.9 * mean + 0.1 * slope
-        square = 0.99 * square + 0.01 * slope**2
-        weights -= 0.03 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return weights[:-1] * ratio, float(weights[-1])
+def sparse_vectors(text: np.ndarray, feature: np.ndarray, value: np.ndarray, n_texts: int, size: int) -> pa.StructArray:
+    """Spark ML vectors of ``size`` from pairs of text and feature, in order."""
+    bounds = pa.array(np.searchsorted(text, np.arange(n_texts + 1)).astype(np.int32))
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(np.zeros(n_texts, np.int8)),
+            pa.array(np.full(n_texts, size, np.int32)),
+            pa.ListArray.from_arrays(bounds, pa.array(feature.astype(np.int32))),
+            pa.ListArray.from_arrays(bounds, pa.array(value)),
+        ],
+        ["type", "size", "indices", "values"],
+    )
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the labelled documents.
 
+    Labels are broadcast while they are few, so that no text is shuffled."""
+    labels = labels.select(labels["doc_id"].alias("label_doc"), labels["toxic"].alias("toxic"))
+    texts = docs.select(docs["doc_id"], docs["text"].alias("text"))
+    few = broadcast_few(labels.where("toxic in (0, 1)"), BROADCAST_LABELS)
+    return texts.join(few, texts["doc_id"] == few["label_doc"]).select("doc_id", "text", "toxic")
 
-def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+
+def fit_toxicity(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[np.ndarray, np.ndarray, float]:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1, null rows are left out).
 
     Returns the n-gram slots in use, their weights and the intercept. Without toxic
@@ -102,24 +119,29 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     ratio = np.log((counts[1] + 1) / (bad + 2)) - np.log((counts[0] + 1) / (clean + 2))
     errors = np.abs(ratio) / np.sqrt(1 / (counts[1] + 1) + 1 / (counts[0] + 1))
     used = np.flatnonzero((errors >= LEAST_ERRORS) & (counts.sum(axis=0) > 0))
-    every = max(1, -(-(clean + bad) // FIT_TEXTS))
+    if not (clean and bad and len(used)):
+        return used, np.zeros(len(used)), float(np.log((bad + 1) / (clean + 19)))
+
+    scale = ratio[used]
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _feature_index(used)
         for batch in batches:
             for first, end, data, offsets in utf8_pieces(batch["text"]):
                 text, feature = found_features(data, offsets, index)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(text, np.arange(end - first + 1)).astype(np.int32)), pa.array(feature.astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["toxic"].slice(first, end - first).cast(pa.float64()), sparse_vectors(text, feature, scale[feature], end - first, len(used))],
+                    ["toxic", "features"],
                 )
-                yield pa.RecordBatch.from_arrays([batch["toxic"].slice(first, end - first), lists], ["toxic", "features"])
 
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).orderBy("doc_id")
-    rows = sample.select("text", "toxic").mapInArrow(features, "toxic int, features array<int>").toPandas()
-    lengths = rows["features"].map(len).to_numpy(np.int64)
-    flat = np.concatenate([np.zeros(0, np.int64), *rows["features"]]).astype(np.int64)
-    weights, intercept = fit_logistic(np.repeat(np.arange(len(rows)), lengths), flat, ratio[used], rows["toxic"].to_numpy(np.float64))
-    return used, weights, intercept
+    every = -(-(clean + bad) // fit_texts)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    rows = chosen.select("text", "toxic").mapInArrow(features, _FEATURES)
+    # Spark ML takes the mean of the losses, so the penalty is spread over the texts too.
+    penalty = PENALTY * every / (clean + bad)
+    trainer = LogisticRegression(featuresCol="features", labelCol="toxic", regParam=penalty, standardization=False, maxIter=60)
+    model = trainer.fit(rows)
+    return used, model.coefficients.toArray() * scale, float(model.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
@@ -146,11 +168,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: int = 2, folds
 
     Columns: ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of
     0.3 on)."""
-    learn = labels.where(F.pmod(fold(labels["doc_id"]), F.lit(folds)) != held_out).select(
-        labels["doc_id"].alias("label_doc"), labels["toxic"].alias("toxic")
-    )
-    texts = docs.select(docs["doc_id"], docs["text"].alias("text"))
-    model = fit_toxicity(texts.join(learn, texts["doc_id"] == learn["label_doc"]))
+    learn = labels.where(F.pmod(fold(labels["doc_id"]), F.lit(folds)) != held_out)
+    model = fit_toxicity(labelled_texts(docs, learn))
     return score_toxicity(docs, model).select(
         "doc_id",
         (F.pmod(fold(F.col("doc_id")), F.lit(folds)) == held_out).alias("held_out"),

@@ -1,4 +1,7 @@
+import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -85,3 +88,27 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     rows = connected_components(edges.unionByName(spark.createDataFrame([(1000, 1001)], "a long, b long"))).collect()
     assert {r.node: r.root for r in rows} == {**{i: 0 for i in range(1, 300)}, 1001: 1000}
+
+
+def test_hashing_a_long_text_takes_bounded_memory():
+    """50 MB of made-up words, and one word of 5 MB, in a process of its own."""
+    code = """
+import numpy as np, resource
+from cardwatch.llm.text import hashed_words
+data = np.frombuffer(b"word " * 10_000_000 + b"x" * 5_000_000, dtype=np.uint8)
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+hashes = hashed_words(data, np.array([0, len(data)]))[0]
+assert len(hashes) == 10_000_001 and len(set(hashes[:-1:1000].tolist())) == 1
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+    used = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert int(used.stdout) < 900
+
+
+def test_fine_counts_bound_the_overlap():
+    rng = np.random.default_rng(9)
+    for n in (10, 300, 3000):
+        a = np.unique(rng.integers(0, 1 << jaccard.HASH_BITS, n))
+        b = np.unique(np.append(a[: n // 2], rng.integers(0, 1 << jaccard.HASH_BITS, n)))
+        counts = [np.bincount(x >> (jaccard.HASH_BITS - k), minlength=1 << k) for x in (a, b) for k in [int(jaccard.fine_groups(np.array([len(x)]))[0])]]
+        assert n // 2 <= jaccard.fine_overlap(*counts) < 0.9 * n or n == 10
