@@ -14,7 +14,7 @@ from cardwatch.llm.jaccard import similar_components
 from cardwatch.llm.mixing import mix_sources
 from cardwatch.llm.secret_scan import redact_live
 from cardwatch.llm.text import read_table, stored
-from cardwatch.llm.toxicity import CUTOFF, fit_toxicity, score_toxicity
+from cardwatch.llm.toxicity import CUTOFF, fit_toxicity, labelled_texts, score_toxicity
 
 
 def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -24,9 +24,7 @@ def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the cutoff; all labels teach it."""
-    labels = read_table(spark, sf_dir, "labels").withColumnRenamed("doc_id", "label_doc").select("label_doc", "toxic")
-    texts = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    model = fit_toxicity(texts.join(labels, texts["doc_id"] == labels["label_doc"]))
+    model = fit_toxicity(labelled_texts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
     toxic = score_toxicity(docs, model).where(f"score >= {CUTOFF}")
     return _only(docs, toxic, "left_anti")
 
