@@ -61,18 +61,44 @@ def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield count_chunks(counts.reshape(-1))
 
 
-def found_features(data: np.ndarray, offsets: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which features occur in which texts: distinct pairs of text and feature."""
-    pairs = []
+def _occurrences(data: np.ndarray, offsets: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the feature of every n-gram in use, repeats included, in text order."""
+    texts, found = [np.zeros(0, np.int16)], [np.zeros(0, np.int32)]
     for n, slots in gram_slots(data):
-        at = np.flatnonzero(feature[slots] >= 0)
+        features = feature[slots]
+        at = np.flatnonzero(features >= 0)
         text = np.searchsorted(offsets, at, side="right") - 1
         whole = at + n <= offsets[text + 1]
-        pairs.append((text[whole] << BITS) + feature[slots[at[whole]]])
-    both = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
+        texts.append(text[whole].astype(np.int16))
+        found.append(features[at[whole]])
+    text = np.concatenate(texts)
+    # A piece has few enough texts for 16 bits, which sort in linear time.
+    order = np.argsort(text, kind="stable")
+    return text[order].astype(np.int64), np.concatenate(found)[order]
+
+
+def found_features(data: np.ndarray, offsets: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which features occur in which texts: distinct pairs of text and feature, in order."""
+    text, found = _occurrences(data, offsets, feature)
+    both = np.unique((text << BITS) + found)
     return both >> BITS, both & ((1 << BITS) - 1)
 
 
+def text_sums(data: np.ndarray, offsets: np.ndarray, feature: np.ndarray, weights: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The sum of the weights of each text's features, each counted once.
+
+    ``last`` is scratch space of the weights' size. Noting where a feature occurs last tells
+    repeats apart without sorting."""
+    text, found = _occurrences(data, offsets, feature)
+    bounds = np.searchsorted(text, np.arange(len(offsets)))
+    out, place = np.zeros(len(offsets) - 1), np.arange(len(found))
+    for i in range(len(out)):
+        part = slice(bounds[i], bounds[i + 1])
+        last[found[part]] = place[part]
+        out[i] = weights[found[part][last[found[part]] == place[part]]].sum()
+    return out
+
+
 def _feature_index(slots: np.ndarray) -> np.ndarray:
     index = np.full(1 << BITS, -1, dtype=np.int32)
     index[slots] = np.arange(len(slots))
@@ -150,11 +176,10 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float])
     used, weights, intercept = model
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _feature_index(used)
+        index, last = _feature_index(used), np.zeros(len(used), dtype=np.int64)
         for batch in batches:
             for first, end, data, offsets in utf8_pieces(batch["text"]):
-                text, feature = found_features(data, offsets, index)
-                margin = np.bincount(text, weights[feature], end - first) + intercept
+                margin = text_sums(data, offsets, index, weights, last) + intercept
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, end - first), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))], ["doc_id", "score"]
                 )
