@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import columns as C
+from cardwatch.session import scratch_path
 from cardwatch.sources import feed
 from cardwatch.sources.tables import read_feed_lines
 
@@ -22,8 +23,12 @@ def clean_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.complete_features(feed_rows(spark, data_dir))
 
 
-def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.rejections(read_feed_lines(spark, data_dir))
+def feed_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the quarantine table (every rejected file and line, with its raw text) to a new
+    folder ``out_dir``, by default in the shared scratch folder, and reads it back."""
+    path = out_dir or scratch_path(spark, "quarantine")
+    feed.rejections(read_feed_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.schema(feed.REJECTION_SCHEMA).parquet(path)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
