@@ -1,186 +1,258 @@
 """Score texts with a hashed maximum-entropy language model.
 
-The probability of a token is that of its class given the history, times that of the
-token within its class. A class is a hash of a word's last two bytes. The class
-distribution is a softmax over hashed features of the history: the class of the last word,
-the class of the word before it (a skip), and both together. Within a class, words are as
-likely as they are frequent; an unseen word is as likely as all words seen once together.
-
-How often each class follows each pair of classes says all that training needs to know of
-the corpus. This table is counted over all training texts; every gradient update then
-runs over it in parallel. Word counts are exact: frequent words are looked up in a table of
-fixed size, all others by a join.
+A token's probability given the two words before it is that of its class, times that of
+its smaller class within the class, times the token's share of the smaller class. Classes
+are digits of the word's hash. Each level is a softmax over a few classes, whose features are
+hashed: the last word, the word before it (a skip) and both together. They correct a prior, the
+classes' plain frequencies, so a history never seen leaves a token as likely as it is frequent.
+
+Word counts are exact and stored as rows: frequent words are looked up in a table of fixed
+size, all others by a join. Training goes over all texts: each task makes gradient updates on
+its own texts, and the tasks' weights are averaged, each row by how often a task has used it.
+So scores depend slightly on how the texts are spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.text import CHUNK, add_chunks, count_chunks, fold, hashed_words, mix, read_table, stored, utf8_pieces
-
-CLASSES = 128
-#: Class of the end of a text, and of the missing words before its first.
-END, BEGIN = 0, 1
-PAIR_SLOTS = 4096
-UPDATES = 12
+from cardwatch.llm.text import fold, hashed_words, mix, read_table, stored, utf8_pieces
+
+#: Classes at each of the two levels.
+WIDTH = 16
+CODES = WIDTH * WIDTH
+#: Kinds of features: last word, word before it, both.
+KINDS = 3
+#: Rows of weights for each level and kind are 2**bits. They grow with the number of distinct
+#: words up to this size (12 MB of weights); beyond it, more features share a row.
+MAX_BITS = 15
+RATE = 1.0
+#: Tokens between two updates of a task's weights.
+STEP_TOKENS = 1 << 14
+PART_ROWS = 1024
 SMOOTHING = 0.1
 HEAD_BITS = 20
 HEAD_WORDS = 1 << 18
 
+_BEGIN, _END = mix(np.array([11, 12], dtype=np.uint64))
+_KIND_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+
+
+class Tokens(NamedTuple):
+    """Hashes of the tokens of some texts, ends of text included, and of the two words
+    before each."""
+
+    key: np.ndarray
+    last: np.ndarray
+    skip: np.ndarray
 
-def token_classes(data: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, spans: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of all tokens with their ends of text, and the contexts of each.
 
-    Returns (class of each word, class of each token, context of each token)."""
-    starts, ends = spans
-    if len(hashes):
-        tail = data[ends - 1].astype(np.uint64) | (np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)], 0).astype(np.uint64) << np.uint64(8))
-        tail += np.where((data[ends - 1] >= 65) & (data[ends - 1] <= 90), 32, 0).astype(np.uint64)
-        before = (tail >> np.uint64(8)) & np.uint64(255)
-        tail += np.where((before >= 65) & (before <= 90), 32 << 8, 0).astype(np.uint64)
-        words = (2 + mix(tail) % np.uint64(CLASSES - 2)).astype(np.int64)
-    else:
-        words = np.zeros(0, np.int64)
+class ClassModel(NamedTuple):
+    """Log priors of the classes, (1 + WIDTH) x WIDTH, and the weights of hashed features,
+    2 levels x KINDS x rows x WIDTH."""
+
+    prior: np.ndarray
+    weights: np.ndarray
+
+
+def text_tokens(hashes: np.ndarray, bounds: np.ndarray) -> Tokens:
     texts = len(bounds) - 1
     # Each text becomes: begin, begin, its words, end.
-    place = np.arange(len(words)) + 3 * np.repeat(np.arange(texts), np.diff(bounds)) + 2
-    line = np.full(len(words) + 3 * texts, BEGIN)
-    line[place] = words
-    ends_at = bounds[1:] + 3 * np.arange(texts) + 2
-    line[ends_at] = END
-    token = np.sort(np.concatenate([place, ends_at]))
-    return words, line[token], line[token - 1] * CLASSES + line[token - 2]
+    line = np.full(len(hashes) + 3 * texts, _BEGIN)
+    is_token = np.ones(len(line), dtype=bool)
+    begins = bounds[:-1] + 3 * np.arange(texts)
+    is_token[begins] = is_token[begins + 1] = False
+    ends = bounds[1:] + 3 * np.arange(texts) + 2
+    line[ends] = _END
+    is_word = is_token.copy()
+    is_word[ends] = False
+    line[is_word] = hashes
+    at = np.flatnonzero(is_token)
+    return Tokens(line[at], line[at - 1], line[at - 2])
+
+
+def token_code(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(CODES - 1)).astype(np.int64)
+
+
+def _levels(model: ClassModel, tokens: Tokens) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """Per level: its number, the right class of each token, the row of each kind of feature,
+    and the score of each class before it is normalised."""
+    bits = int(model.weights.shape[2]).bit_length() - 1
+    code = token_code(tokens.key)
+    history = [tokens.last * _KIND_FACTORS[0], tokens.skip * _KIND_FACTORS[1]]
+    history.append((history[0] ^ (history[1] >> np.uint64(7))) * _KIND_FACTORS[2])
+    outer = code // WIDTH
+    for level, (node, child) in enumerate(((np.zeros_like(code), outer), (outer + 1, code % WIDTH))):
+        turn = node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        rows = [(((h ^ turn) * _KIND_FACTORS[0]) >> np.uint64(64 - bits)).astype(np.uint16) for h in history]
+        scores = model.prior[node]
+        for kind, row in enumerate(rows):
+            scores += model.weights[level, kind][row]
+        yield level, child, rows, scores
+
+
+def code_logs(model: ClassModel, tokens: Tokens) -> np.ndarray:
+    """Natural log of the probability of each token's classes given its history."""
+    out = np.zeros(len(tokens.key))
+    for at in range(0, len(out), STEP_TOKENS):
+        part = Tokens(*(x[at : at + STEP_TOKENS] for x in tokens))
+        for _, child, _, scores in _levels(model, part):
+            scores -= scores.max(axis=1, keepdims=True)
+            right = scores[np.arange(len(child)), child]
+            out[at : at + STEP_TOKENS] += right - np.log(np.exp(scores).sum(axis=1))
+    return out
+
+
+def update_weights(model: ClassModel, visits: np.ndarray, tokens: Tokens) -> None:
+    """One gradient update per ``STEP_TOKENS`` tokens, in place. ``visits`` counts how often
+    each row was used; steps of a row shrink as it grows."""
+    for at in range(0, len(tokens.key), STEP_TOKENS):
+        part = Tokens(*(x[at : at + STEP_TOKENS] for x in tokens))
+        for level, child, rows, scores in _levels(model, part):
+            scores -= scores.max(axis=1, keepdims=True)
+            np.exp(scores, out=scores)
+            scores /= -scores.sum(axis=1, keepdims=True)
+            scores[np.arange(len(child)), child] += 1
+            for kind, row in enumerate(rows):
+                order = np.argsort(row, kind="stable")
+                row = row[order]
+                starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+                used, n = row[starts], np.diff(np.append(starts, len(row))).astype(np.float32)
+                visits[level, kind, used] += n
+                step = RATE / np.sqrt(n * visits[level, kind, used])
+                model.weights[level, kind, used] += np.add.reduceat(scores[order], starts, axis=0) * step[:, None]
+
+
+def _average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, uses = np.zeros((PART_ROWS, WIDTH)), np.zeros(PART_ROWS)
+    for batch in batches:
+        for weights, visits in zip(batch["weights"], batch["visits"]):
+            n = np.frombuffer(visits.as_buffer(), np.float32)
+            total += np.frombuffer(weights.as_buffer(), np.float16).reshape(-1, WIDTH) * n[:, None].astype(np.float64)
+            uses += n
+    mean = (total / np.maximum(uses, 1)[:, None]).astype(np.float32)
+    yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "weights": pa.array([mean.tobytes()], pa.binary())})
 
 
-def word_keys(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Word hashes whose lowest bits hold the word's class."""
-    return (hashes & ~np.uint64(CLASSES - 1)) | classes.astype(np.uint64)
+def train_classes(texts: DataFrame, prior: np.ndarray, bits: int, passes: int = 1) -> ClassModel:
+    """Fit the weights on all ``texts`` (column ``text``)."""
+    model = ClassModel(prior.astype(np.float32), np.zeros((2, KINDS, 1 << bits, WIDTH), np.float32))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ClassModel(model.prior, model.weights.copy())
+        visits = np.zeros(own.weights.shape[:3], np.float32)
+        for batch in batches:
+            for _, _, data, offsets in utf8_pieces(batch["text"]):
+                hashes, bounds, _ = hashed_words(data, offsets)
+                update_weights(own, visits, text_tokens(hashes, bounds))
+        visits, weights = visits.reshape(-1, PART_ROWS), own.weights.reshape(-1, PART_ROWS * WIDTH)
+        for part in np.flatnonzero(visits.any(axis=1)):
+            row = {"part": pa.array([part], pa.int32()), "weights": pa.array([weights[part].astype(np.float16).tobytes()], pa.binary())}
+            yield pa.RecordBatch.from_pydict(row | {"visits": pa.array([visits[part].tobytes()], pa.binary())})
+
+    for _ in range(passes):
+        parts = texts.mapInArrow(learn, "part int, weights binary, visits binary")
+        weights = np.zeros_like(model.weights)
+        for row in parts.groupBy("part").applyInArrow(_average, "part int, weights binary").toLocalIterator():
+            weights.reshape(-1, PART_ROWS * WIDTH)[row.part] = np.frombuffer(row.weights, np.float32)
+        model = ClassModel(model.prior, weights)
+    return model
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = [np.zeros(0, np.uint64)]
         for _, _, data, offsets in utf8_pieces(batch["text"]):
-            found, bounds, spans = hashed_words(data, offsets)
-            keys.append(word_keys(found, token_classes(data, found, bounds, spans)[0]))
+            hashes, bounds, _ = hashed_words(data, offsets)
+            keys.append(text_tokens(hashes, bounds).key)
         word, n = np.unique(np.concatenate(keys), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CLASSES**3, dtype=np.int64)
-    for batch in batches:
-        for _, _, data, offsets in utf8_pieces(batch["text"]):
-            _, token, context = token_classes(data, *hashed_words(data, offsets))
-            counts += np.bincount(context * CLASSES + token, minlength=len(counts))
-    yield count_chunks(counts)
-
-
-def _pair_slot(context: np.ndarray) -> np.ndarray:
-    return (mix(context.astype(np.uint64)) % np.uint64(PAIR_SLOTS)).astype(np.int64)
-
-
-def class_scores(weights: list[np.ndarray], context: np.ndarray) -> np.ndarray:
-    """Log probability of every class in each context."""
-    bias, last, skip, pair = weights
-    x = bias + last[context // CLASSES] + skip[context % CLASSES] + pair[_pair_slot(context)]
-    x -= x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _frequent(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``HEAD_WORDS`` of the most frequent words, rarest first, with their counts."""
+    size = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for row in sorted(vocabulary.groupBy(size.alias("size")).agg(F.count("n").alias("v")).collect(), reverse=True):
+        total += row.v
+        if total > HEAD_WORDS:
+            break
+        least = row.size
+    head = vocabulary.where(size >= least if least is not None else F.lit(False)).select("word", "n").toPandas()
+    head = head.sort_values(["n", "word"])
+    return head["word"].to_numpy(np.int64).view(np.uint64), head["n"].to_numpy(np.float64)
 
 
-def train_classes(contexts: DataFrame, updates: int = UPDATES) -> list[np.ndarray]:
-    """Fit the feature weights on summed context counts (``chunk``, ``counts``).
+class LanguageModel(NamedTuple):
+    """``vocabulary`` holds one row per distinct token (``word``, its hash, and ``n``).
+    ``seen`` and ``unseen`` are, per code, log10 of what a token's smoothed count is multiplied
+    by to give its share of the code, and of the share of all unseen words together."""
 
-    Every update adds up the gradient over all chunks in parallel and scales it by how
-    often each feature occurs. The weights' size is fixed."""
-    weights = [np.zeros(CLASSES), np.zeros((CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES)), np.zeros((PAIR_SLOTS, CLASSES))]
-    shapes = [w.shape for w in weights]
-    cuts = np.cumsum([w.size for w in weights])[:-1]
+    vocabulary: DataFrame
+    tokens: int
+    distinct: int
+    classes: ClassModel
+    seen: np.ndarray
+    unseen: np.ndarray
 
-    def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, meant = ([np.zeros(s) for s in shapes] for _ in range(2))
-        for batch in batches:
-            for chunk, value in zip(batch["chunk"].to_pylist(), batch["counts"].to_pylist()):
-                observed = np.frombuffer(value, dtype=np.int64).reshape(-1, CLASSES).astype(np.float64)
-                context = chunk * (CHUNK // CLASSES) + np.arange(len(observed))
-                expected = np.exp(class_scores(weights, context)) * observed.sum(axis=1, keepdims=True)
-                for total, part in ((seen, observed), (meant, expected)):
-                    total[0] += part.sum(axis=0)
-                    np.add.at(total[1], context // CLASSES, part)
-                    np.add.at(total[2], context % CLASSES, part)
-                    np.add.at(total[3], _pair_slot(context), part)
-        flat = [np.concatenate([x.ravel() for x in total]).astype(np.float32).tobytes() for total in (seen, meant)]
-        yield pa.RecordBatch.from_pydict({"seen": pa.array([flat[0]], pa.binary()), "meant": pa.array([flat[1]], pa.binary())})
-
-    parts = contexts.coalesce(6)
-    for _ in range(updates):
-        seen, meant = np.zeros(cuts[-1] + weights[-1].size), np.zeros(cuts[-1] + weights[-1].size)
-        for row in parts.mapInArrow(gradients, "seen binary, meant binary").toLocalIterator():
-            seen += np.frombuffer(row.seen, dtype=np.float32)
-            meant += np.frombuffer(row.meant, dtype=np.float32)
-        step = (seen - meant) / (np.maximum(seen, meant) + 1.0)
-        weights = [w + d.reshape(w.shape) for w, d in zip(weights, np.split(step, cuts))]
-    return weights
-
-
-def language_scores(docs: DataFrame, learn: DataFrame) -> DataFrame:
-    """Score every whole text in ``docs`` (``doc_id``, ``text``), taught by ``learn``.
 
-    Words are compared in lower case (A-Z); each text ends with an end token; null is an
-    empty text. Columns: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (smoothed unigram model) and ``score`` (this model),
-    both log10 of the text's probability."""
+def fit_language(learn: DataFrame) -> LanguageModel:
+    """Learn from every whole text of ``learn`` (column ``text``; null is an empty text)."""
     texts = learn.select(learn["text"].alias("text"))
     vocabulary = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    contexts = stored(add_chunks(texts.mapInArrow(_count_contexts, "chunk int, counts binary")), "contexts")
-    weights = train_classes(contexts)
-    table = class_scores(weights, np.arange(CLASSES**2)).astype(np.float32).ravel() / np.float32(np.log(10))
-
-    ends = learn.count()
-    sizes, kinds, once = (np.zeros(CLASSES) for _ in range(3))
-    of_class = F.col("word").bitwiseAND(F.lit(CLASSES - 1)).cast("int")
-    per_class = vocabulary.groupBy(of_class.alias("class")).agg(F.sum("n").alias("n"), F.count("n").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
-    for r in per_class.collect():
-        sizes[r["class"]], kinds[r["class"]], once[r["class"]] = r.n, r.v, r.once
-    tokens, distinct = int(sizes.sum()) + ends, int(kinds.sum()) + (ends > 0)
+    sizes, kinds, once = (np.zeros(CODES) for _ in range(3))
+    code = F.col("word").bitwiseAND(F.lit(CODES - 1)).cast("int")
+    per_code = vocabulary.groupBy(code.alias("code")).agg(F.sum("n").alias("n"), F.count("n").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
+    for r in per_code.collect():
+        sizes[r.code], kinds[r.code], once[r.code] = r.n, r.v, r.once
+    distinct = int(kinds.sum())
+    unseen = np.where(kinds > 0, (once + 0.5) / (sizes + 1), 1.0)
+    seen = np.where(kinds > 0, (1 - np.where(kinds > 0, unseen, 0)) / np.maximum(sizes + SMOOTHING * kinds, SMOOTHING), 1.0)
+    inner = sizes.reshape(WIDTH, WIDTH) + SMOOTHING
+    prior = np.log(np.vstack([inner.sum(axis=1), inner]))
+    classes = train_classes(texts, prior, min(MAX_BITS, max(10, distinct.bit_length())))
+    return LanguageModel(vocabulary, int(sizes.sum()), distinct, classes, np.log10(seen), np.log10(unseen))
+
+
+def score_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score every whole text in ``docs`` (``doc_id``, ``text``); see ``language_scores``."""
     # Logarithms of counts are kept relative to the whole, so that long sums stay exact.
-    whole = float(np.log10(tokens + SMOOTHING * (distinct + 1)))
-    unseen = (once + 0.5) / (sizes + 1)
-    share = np.log10((sizes + SMOOTHING * kinds + SMOOTHING) / (1 - np.minimum(unseen, 0.99)))
-    unseen_gain = np.log10(np.minimum(unseen, 0.99)) - np.log10(SMOOTHING) + share
-    head = vocabulary.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).select("word", "n").toPandas()[::-1]
-    words, counts = head["word"].to_numpy(np.int64).view(np.uint64), head["n"].to_numpy(np.float64)
+    whole = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
+    classes, seen = model.classes, model.seen + whole
+    unseen_gain = model.unseen - seen - (np.log10(SMOOTHING) - whole)
+    words, counts = _frequent(model.vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = np.uint64((1 << HEAD_BITS) - 1)
         key, value = np.zeros(1 << HEAD_BITS, np.uint64), np.zeros(1 << HEAD_BITS)
-        place = (words >> np.uint64(7)) & mask
+        place = (words >> np.uint64(8)) & mask
         key[place], value[place] = words, np.log10(counts + SMOOTHING) - whole
         for batch in batches:
             for first, end, data, offsets in utf8_pieces(batch["text"]):
-                hashes, bounds, spans = hashed_words(data, offsets)
-                kind, token, context = token_classes(data, hashes, bounds, spans)
-                n = np.diff(bounds)
-                word_text = np.repeat(np.arange(end - first), n)
-                token_text = np.repeat(np.arange(end - first), n + 1)
-                keys = word_keys(hashes, kind)
-                at = ((keys >> np.uint64(7)) & mask).astype(np.int64)
-                known = (key[at] == keys) & (keys != 0)
-                total = lambda where, what: np.bincount(where, what, end - first).astype(np.float64)
-                rare = total(word_text, ~known).astype(np.int64)
+                hashes, bounds, _ = hashed_words(data, offsets)
+                tokens = text_tokens(hashes, bounds)
+                n = np.diff(bounds) + 1
+                text = np.repeat(np.arange(end - first), n)
+                at = (tokens.key >> np.uint64(8)) & mask
+                known = (key[at] == tokens.key) & (tokens.key != 0)
+                class_log = code_logs(classes, tokens) / np.log(10) + seen[token_code(tokens.key)]
+                total = lambda what: np.bincount(text, what, end - first).astype(np.float64)
+                rare = np.append(0, np.cumsum(total(~known))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(first, end - first),
-                        pa.array(n + 1),
-                        pa.array(total(word_text, known).astype(np.int64)),
-                        pa.array(total(word_text, np.where(known, value[at], 0.0))),
-                        pa.array(total(token_text, table[context * CLASSES + token]) - total(word_text, share[kind] - whole)),
-                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)), pa.array(keys[~known].view(np.int64))),
+                        pa.array(n),
+                        pa.array(total(known).astype(np.int64)),
+                        pa.array(total(np.where(known, value[at], 0.0))),
+                        pa.array(total(class_log)),
+                        pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens.key[~known].view(np.int64))),
                     ],
                     ["doc_id", "n_tokens", "n_head", "head_log", "class_log", "rare"],
                 )
@@ -189,24 +261,36 @@ def language_scores(docs: DataFrame, learn: DataFrame) -> DataFrame:
     schema = "doc_id long, n_tokens long, n_head long, head_log double, class_log double, rare array<long>"
     scored = stored(rows.mapInArrow(score, schema), "scored-texts")
     # Words outside the table are joined with all counts.
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(vocabulary.select("word", "n"), "word", "left")
+    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(model.vocabulary, "word", "left")
+    code = F.col("word").bitwiseAND(F.lit(CODES - 1)).cast("int")
     rare = rare.groupBy(F.col("doc_id").alias("rare_doc")).agg(
         F.count("n").alias("n_rare"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - whole).alias("rare_log"),
-        F.sum(F.when(F.col("n").isNull(), F.get(F.array(*map(F.lit, unseen_gain.tolist())), of_class))).alias("unseen_log"),
+        F.sum(F.when(F.col("n").isNull(), F.get(F.array(*map(F.lit, unseen_gain.tolist())), code))).alias("unseen_log"),
     )
     joined = scored.join(rare, scored["doc_id"] == rare["rare_doc"], "left")
     word_log = F.col("head_log") + F.coalesce("rare_log", F.lit(0.0))
     return joined.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_head") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (word_log + float(np.log10(ends + SMOOTHING)) - whole).alias("base_score"),
+        (F.col("n_head") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        word_log.alias("base_score"),
         (word_log + F.col("class_log") + F.coalesce("unseen_log", F.lit(0.0))).alias("score"),
     )
 
 
+def language_scores(docs: DataFrame, learn: DataFrame) -> DataFrame:
+    """Score every whole text in ``docs`` (``doc_id``, ``text``), taught by ``learn``.
+
+    Words are compared in lower case (A-Z); each text ends with an end token; null is an
+    empty text. Other columns are ignored, and an empty ``learn`` leaves every word unseen.
+    Columns: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (smoothed unigram model) and ``score`` (this model),
+    both log10 of the text's probability."""
+    return score_language(docs, fit_language(learn))
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a tenth of them never teaches the model."""
     docs = read_table(spark, data_dir, "documents")
