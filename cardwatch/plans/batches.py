@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import columns as C
 from cardwatch.functions.arrays import pack
+from cardwatch.operators.distribution_distance import ks_distances
 from cardwatch.operators.drift import rescale_from_batch
 from cardwatch.operators.keyed_iforest import flag_by_group
 from cardwatch.operators.profiling import profile
@@ -73,6 +74,11 @@ def batch_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("batch_id", "column_name", "n", "mean", "stddev", "min", "max")
 
 
+def batch_drift_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and model feature, how far the batch's values lie from those of the history."""
+    return ks_distances(clean_feed_rows(spark, data_dir), read_history(spark, data_dir), C.MODEL_FEATURES, "batch_id")
+
+
 def metric_points(spark: SparkSession, data_dir: str, anchor: dt.datetime = points.DEFAULT_ANCHOR) -> DataFrame:
     v = feed_iqr_verdicts(spark, data_dir)
     return points.to_points(v, C.APPROACH_IQR, anchor, keep=["file_name", "line_no"])
@@ -102,3 +108,9 @@ def metric_sink(spark: SparkSession, data_dir: str, sink_dir: str | None = None,
 
 def point_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.compact(read_point_store(spark, data_dir))
+
+
+def approach_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour and detector, what was flagged, what was fraud and what was caught, from
+    the latest version of every stored point."""
+    return points.scoreboard(point_store_compact(spark, data_dir))

@@ -92,3 +92,39 @@ SELECT * FROM new_points
 UNION ALL
 SELECT s.*, 'store' AS source FROM stored s
 WHERE NOT EXISTS (SELECT 1 FROM new_points n WHERE n.measurement = s.measurement AND n.approach = s.approach AND n.point_time = s.point_time)"""
+
+APPROACH_SCOREBOARD_SQL = f"""WITH compacted AS ({POINT_STORE_COMPACT_SQL}),
+tagged AS (
+  SELECT *, time_bucket(INTERVAL 1 HOUR, point_time) AS hour, trim(lower(approach), ' ' || chr(9) || chr(10) || chr(13)) AS tag FROM compacted
+)
+SELECT hour, tag AS approach, count(*) AS n_points, count_if(is_anomaly = 1) AS n_flagged, count_if("Class" = 1) AS n_fraud,
+       count_if(is_anomaly = 1 AND "Class" = 1) AS n_hit,
+       count_if(is_anomaly = 1 AND "Class" = 1) / nullif(count_if(is_anomaly = 1 AND "Class" IS NOT NULL), 0) AS precision,
+       count_if(is_anomaly = 1 AND "Class" = 1) / nullif(count_if("Class" = 1), 0) AS recall
+FROM tagged GROUP BY hour, tag"""
+
+_FEATURES = ", ".join(_q(c) for c in C.MODEL_FEATURES)
+
+BATCH_DRIFT_DISTANCE_SQL = f"""WITH {FEED_CTE},
+batch_values AS (
+  SELECT batch_id, column_name, value, count(*) AS n
+  FROM (UNPIVOT (SELECT batch_id, {_FEATURES} FROM clean_feed_rows) ON {_FEATURES} INTO NAME column_name VALUE value)
+  GROUP BY ALL
+),
+history_values AS (
+  SELECT column_name, value FROM (UNPIVOT (SELECT {_FEATURES} FROM card_history) ON {_FEATURES} INTO NAME column_name VALUE value)
+  WHERE NOT isnan(value)
+),
+history_shares AS (
+  SELECT v.column_name, v.value, count_if(h.value <= v.value) / nullif(count(h.value), 0) AS upto,
+         count_if(h.value < v.value) / nullif(count(h.value), 0) AS below, count(h.value) AS n_history
+  FROM (SELECT DISTINCT column_name, value FROM batch_values) v LEFT JOIN history_values h USING (column_name)
+  GROUP BY v.column_name, v.value
+),
+batch_shares AS (
+  SELECT *, sum(n) OVER (PARTITION BY batch_id, column_name ORDER BY value) AS upto, sum(n) OVER (PARTITION BY batch_id, column_name) AS n_batch
+  FROM batch_values
+)
+SELECT batch_id, b.column_name, CAST(max(n_batch) AS BIGINT) AS n_batch, max(n_history) AS n_history,
+       max(greatest(abs(b.upto / n_batch - h.upto), abs((b.upto - n) / n_batch - h.below))) AS distance
+FROM batch_shares b JOIN history_shares h USING (column_name, value) GROUP BY batch_id, b.column_name"""

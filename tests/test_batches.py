@@ -14,6 +14,8 @@ CASES = [
     (P.metric_points, Q.METRIC_POINTS_SQL),
     (P.metric_sink, Q.METRIC_SINK_SQL),
     (P.point_store_compact, Q.POINT_STORE_COMPACT_SQL),
+    (P.approach_scoreboard, Q.APPROACH_SCOREBOARD_SQL),
+    (P.batch_drift_distance, Q.BATCH_DRIFT_DISTANCE_SQL),
 ]
 
 
