@@ -22,14 +22,17 @@ from cardwatch.llm.text import read_table
 
 #: A comment, declaration, raw-text element, tag, or text up to the next of these.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|iframe|svg(?![^>]*/>))\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|</?[a-zA-Z][^>]*(?:>|\Z)|[^<]+|<",
     re.S | re.I,
 )
 NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9]*)")
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that stay within a line of text; all others end a block.
-INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q s samp small source span strike strong "
+    "sub sup svg time tt u var wbr".split()
+)
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are never main text, by name or by a class, id or role of such words.
 SIDE_ELEMENTS = frozenset("nav header footer aside form button select menu dialog head".split())

@@ -52,6 +52,12 @@ def test_side_words_do_not_hide_the_article_or_its_parts():
     assert extract("<div class=ad><div class=ad>" * 20_000 + body, WEIGHTS) == want
 
 
+def test_inline_elements_and_closed_drawings_do_not_split_or_end_a_text():
+    page = """<article><p>One <img src=x> <del>two</del> <ins>three</ins> <label>four</label> <svg width="1"/>five
+      <svg><path d="M0"/><text>drawn</text></svg>six</p><p>Seven</article>"""
+    assert extract(page, WEIGHTS) == "One two three four five six\nSeven"
+
+
 def test_best_run_is_the_best_of_all():
     for scores in ([], [-1.0], [2.0, -1.0, 3.0, -5.0, 4.0], [1.0, -2.0, 1.0], [0.5, -0.25, -0.25, 1.0]):
         spans = [(sum(scores[i:j]), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
