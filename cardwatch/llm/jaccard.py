@@ -16,11 +16,12 @@ sum of the smaller counts of two points bounds the overlap of their sets from ab
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ BLOCK = 20_000
 #: long texts are much alike whatever they say; in fine groups they are not.
 FINE = 4
 FILTER_BITS = 22
+SHARED_BITS = 25
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -144,37 +146,52 @@ def fine_overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.minimum(a, b.reshape(len(a), -1).sum(axis=1)).sum())
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """Shingle sets and points of the documents in ``wanted`` (and a few more)."""
+def _shared(signed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` and ``hash`` of the shown hashes in ``chosen`` (and a few more).
+
+    A hash's low bits decide its rank, so the filter looks at the others."""
+    bitmap = key_bitmap(chosen.select(F.shiftright("hash", COUNT_BITS).alias("h")), "h", SHARED_BITS)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["first"].flatten()
+            keep = pa.array(in_bitmap(bitmap, np.asarray(values) >> COUNT_BITS))
+            rows = pc.list_parent_indices(batch["first"]).filter(keep)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(rows), batch["n_shingles"].take(rows), values.filter(keep)], ["doc_id", "n", "hash"]
+            )
+
+    return signed.select("doc_id", "n_shingles", "first").mapInArrow(find, "doc_id long, n long, hash long")
+
+
+def _of_sets(docs: DataFrame, wanted: DataFrame, size: int, columns: dict[str, str], build: Callable[..., list[pa.Array]]) -> DataFrame:
+    """``columns`` that ``build`` makes of the shingle sets (hashes and bounds) of the
+    documents in ``wanted`` (and a few more)."""
     bitmap = key_bitmap(wanted.select(F.xxhash64("doc_id").alias("h")), "h", FILTER_BITS)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(in_bitmap(bitmap, np.asarray(batch["slot"]))))
             for first, end, data, offsets in utf8_pieces(batch["text"]):
-                values, bounds = shingle_sets(data, offsets, size)
-                owner = np.repeat(np.arange(end - first), np.diff(bounds))
-                group = (values % np.uint64(GROUPS)).astype(np.int64)
-                points = np.bincount(owner * GROUPS + group, minlength=(end - first) * GROUPS).astype(np.int32)
-                bits = fine_groups(np.diff(bounds))
-                fine = [
-                    np.bincount((values[a:b] >> np.uint64(HASH_BITS - k)).astype(np.int64), minlength=1 << k).astype(np.uint16).tobytes()
-                    for a, b, k in zip(bounds[:-1], bounds[1:], bits.tolist())
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"].slice(first, end - first),
-                        _lists(values, bounds),
-                        pa.array([p.tobytes() for p in points.reshape(-1, GROUPS)], pa.binary()),
-                        pa.array(fine, pa.binary()),
-                    ],
-                    ["doc_id", "shingles", "point", "fine"],
-                )
+                made = build(*shingle_sets(data, offsets, size))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, end - first), *made], ["doc_id", *columns])
 
     rows = docs.select(
         docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"), slot(F.xxhash64(docs["doc_id"].cast("long")), FILTER_BITS).alias("slot")
     )
-    return rows.mapInArrow(build, "doc_id long, shingles array<long>, point binary, fine binary")
+    return rows.mapInArrow(read, ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in columns.items())]))
+
+
+def _counts(values: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """Each set's point, and its counts in fine groups."""
+    texts = len(bounds) - 1
+    group = np.repeat(np.arange(texts), np.diff(bounds)) * GROUPS + (values % np.uint64(GROUPS)).astype(np.int64)
+    points = np.bincount(group, minlength=texts * GROUPS).astype(np.int32)
+    fine = [
+        np.bincount((values[a:b] >> np.uint64(HASH_BITS - k)).astype(np.int64), minlength=1 << k).astype(np.uint16).tobytes()
+        for a, b, k in zip(bounds[:-1], bounds[1:], fine_groups(np.diff(bounds)).tolist())
+    ]
+    return [pa.array([p.tobytes() for p in points.reshape(-1, GROUPS)], pa.binary()), pa.array(fine, pa.binary())]
 
 
 def least_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -246,7 +263,7 @@ def _bucket_pairs(most: int | None):
     return find
 
 
-def _tree_pairs(buckets: DataFrame, roots: DataFrame, sets: DataFrame, most: int | None, least: int) -> DataFrame:
+def _tree_pairs(buckets: DataFrame, roots: DataFrame, counts: DataFrame, most: int | None, least: int) -> DataFrame:
     """Candidate pairs of all buckets of at least ``least`` documents that still hold
     several components. Small buckets share a task's call.
 
@@ -267,7 +284,7 @@ def _tree_pairs(buckets: DataFrame, roots: DataFrame, sets: DataFrame, most: int
         F.greatest("block", "other").alias("j"),
         F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int")).alias("side"),
     )
-    rows = rows.join(sets.select("doc_id", "point", "fine"), "doc_id")
+    rows = rows.join(counts, "doc_id")
     return rows.groupBy("bin", "i", "j").applyInPandas(_bucket_pairs(most), "a long, b long").distinct()
 
 
@@ -277,25 +294,31 @@ def _near_sizes(a: str, b: str) -> Column:
     return (F.col(a) * of >= F.col(b) * wanted) & (F.col(b) * of >= F.col(a) * wanted)
 
 
-def _allowed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose points allow a large enough overlap."""
+def _allowed(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The pairs whose points and fine counts allow a large enough overlap."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (
                 np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.int32).reshape(-1, GROUPS).astype(np.int64) for c in ("x", "y")
             )
-            enough = np.minimum(x, y).sum(axis=1) >= least_overlap(x.sum(axis=1), y.sum(axis=1))
+            least = least_overlap(x.sum(axis=1), y.sum(axis=1))
+            enough = np.minimum(x, y).sum(axis=1) >= least
+            for i in np.flatnonzero(enough):
+                u, v = (np.frombuffer(batch[c][i].as_buffer(), dtype=np.uint16) for c in ("u", "v"))
+                enough[i] = fine_overlap(u, v) >= least[i]
             yield batch.select(["a", "b"]).filter(pa.array(enough))
 
-    a = sets.select(F.col("doc_id").alias("a"), F.col("point").alias("x"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("point").alias("y"))
+    a = counts.select(F.col("doc_id").alias("a"), F.col("point").alias("x"), F.col("fine").alias("u"))
+    b = counts.select(F.col("doc_id").alias("b"), F.col("point").alias("y"), F.col("fine").alias("v"))
     return pairs.join(a, "a").join(b, "b").mapInArrow(bound, "a long, b long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The pairs whose sets are similar enough. Only the sets of these pairs are built."""
     wanted, of = SIMILAR
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = _of_sets(docs, ids, size, {"shingles": "array<long>"}, lambda values, bounds: [_lists(values, bounds)])
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -325,18 +348,19 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     per_hash = per_hash.where((F.col("m") > 2) | ((F.col("m") == 2) & _near_sizes("least", "most")))
     chosen = per_hash.groupBy(F.xxhash64("m", "members").alias("bucket")).agg(F.min(F.struct("hash", "pivot")).alias("x"))
     chosen = stored(chosen.select("bucket", "x.hash", "x.pivot"), "shared-hashes")
-    buckets = stored(shown.join(chosen, "hash").select("bucket", "doc_id", "n", "pivot"), "shingle-buckets")
-    sets = stored(_sets(docs, buckets.select("doc_id"), size), "shingle-sets")
+    members = _shared(signed, chosen).join(alike.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
+    buckets = stored(members.join(chosen, "hash").select("bucket", "doc_id", "n", "pivot"), "shingle-buckets")
+    counts = stored(_of_sets(docs, buckets.select("doc_id"), size, {"point": "binary", "fine": "binary"}, _counts), "shingle-counts")
 
     # First every document against the smallest of its bucket, then what is still apart.
     pairs = buckets.where((F.col("doc_id") != F.col("pivot.doc_id")) & _near_sizes("n", "pivot.n"))
     tried = stored(pairs.select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct(), "tried-pairs")
-    links = stored(_verified(_allowed(tried, sets), sets), "links")
+    links = stored(_verified(stored(_allowed(tried, counts), "allowed-pairs"), docs, size), "links")
     # In large buckets the best partners come first; they merge most of what is alike.
     for most, least in ((4, LEAF), (None, 2)):
         roots = connected_components(links)
-        pairs = stored(_tree_pairs(buckets, roots, sets, most, least).join(tried, ["a", "b"], "left_anti"), "tried-pairs")
-        links = stored(links.unionByName(_verified(pairs, sets)), "links")
+        pairs = stored(_tree_pairs(buckets, roots, counts, most, least).join(tried, ["a", "b"], "left_anti"), "tried-pairs")
+        links = stored(links.unionByName(_verified(pairs, docs, size)), "links")
         tried = tried.unionByName(pairs)
     roots = connected_components(links)
     first = alike.join(roots, alike["first_doc"] == roots["node"], "left").select(
