@@ -52,6 +52,8 @@ def _offsets(totals: list, n_cols: int) -> dict[float, list[int]]:
 
 
 def _lookup(offsets: dict[float, list[int]], i: int) -> F.Column:
+    if not offsets:
+        return F.lit(0).cast("long")
     m = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v[i]))])
     return F.coalesce(m[F.col(_RANGE)], F.lit(0)).cast("long")
 

@@ -10,6 +10,7 @@ from cardwatch.functions.arrays import pack
 from cardwatch.functions.numeric import all_present
 from cardwatch.operators import classifiers
 from cardwatch.operators.detectors import DetectorState, fit_detectors, split_history
+from cardwatch.operators.evaluation import threshold_curve
 from cardwatch.operators.iforest import fit_isolation_forest
 from cardwatch.operators.sampling import fold_of, random_oversample, split_side
 from cardwatch.operators.scaling import fit_minmax
@@ -49,6 +50,14 @@ def startup_fit(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def forest_threshold_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """What the live random forest would flag and catch on the complete test rows at every
+    threshold on its fraud probability, to choose the alert threshold from."""
+    state = detector_state(spark, data_dir, model_dir)
+    test = split_history(read_history(spark, data_dir)).where("split = 'test'")
+    return threshold_curve(state.forest_scores(test), "probability", C.LABEL)
+
+
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     h = read_history(spark, data_dir).where(all_present(C.MODEL_FEATURES))
     return h.withColumn("features", pack(C.MODEL_FEATURES)).withColumn("split", split_side([C.TXN_ID]))

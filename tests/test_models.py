@@ -27,6 +27,21 @@ def test_startup_report_counts_add_up(spark, data_dir):
     assert rep.n_test.nunique() == 1
 
 
+def test_threshold_curve_agrees_with_the_startup_report(spark, scratch):
+    # The smaller tables have no fraud on the test side, so no area to compare.
+    big = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    report = models.startup_fit(spark, big, scratch).toPandas().set_index("approach").loc["RandomForest"]
+    assert report.fn + report.tp > 0
+    curve = models.forest_threshold_curve(spark, big, scratch).toPandas().sort_values("threshold", ascending=False)
+    assert curve.n_flagged.is_monotonic_increasing and curve.n_flagged.is_unique and curve.n_hit.is_monotonic_increasing
+    assert curve.n_flagged.iloc[-1] == report.n_test
+    above = curve[curve.threshold > 0.5]
+    assert (above.n_flagged.iloc[-1] if len(above) else 0) == report.fp + report.tp
+    x, y = [0.0, *curve.false_alarm_rate], [0.0, *curve.recall]
+    area = sum((x[i + 1] - x[i]) * (y[i + 1] + y[i]) / 2 for i in range(len(curve)))
+    assert area == pytest.approx(report.auc)
+
+
 def test_cascade_rows_are_the_iqr_survivors(spark, data_dir):
     out = models.iqr_forest_cascade(spark, data_dir).toPandas()
     flagged = statistics.iqr_flag(spark, data_dir).where("is_anomaly = 1")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.arrays import nearest_squared_distance
 from cardwatch.functions.clock import day_period, hour_of_day
 from cardwatch.operators.clustering import assign_clusters, dbscan_flags, fit_kmeans
-from cardwatch.operators.evaluation import exact_auc
+from cardwatch.operators.evaluation import exact_auc, threshold_curve
 from cardwatch.operators.iforest import fit_isolation_forest
 from cardwatch.operators.iqr import fit_iqr_fences
 from cardwatch.operators.ordering import with_position
@@ -77,6 +77,26 @@ def test_approximate_fences_stay_within_rank_error(spark, data_dir):
             assert len(positions) and min(abs(positions - math.ceil(p * n))) <= e * n + 1
 
 
+def test_threshold_curve_counts_every_row_at_or_above(spark):
+    rows = [(0.9, 1), (0.9, 0), (0.5, 0), (0.5, 0), (0.2, 1), (0.0, 0), (None, 1), (0.7, None)]
+    for kept in (rows, [r for r in rows if r[1] != 1], [r for r in rows if r[1] == 1], []):
+        valid = [r for r in kept if None not in r]
+        hits = sum(y for _, y in valid)
+        want = {}
+        for t in {s for s, _ in valid}:
+            flagged = [y for s, y in valid if s >= t]
+            n, hit, clean = len(flagged), sum(flagged), len(valid) - hits
+            want[t] = (n, hit, hit / n, hit / hits if hits else None, (n - hit) / clean if clean else None)
+        got = threshold_curve(spark.createDataFrame(kept, "s double, y int"), "s", "y").collect()
+        assert len(got) == len(want) and {r[0]: tuple(r[1:]) for r in got} == want
+
+
+def test_empty_tables_have_no_auc_and_no_positions(spark):
+    empty = spark.createDataFrame([], "s double, y int")
+    assert exact_auc(empty, "s", "y") == (0, 0, None)
+    assert with_position(empty, ["s"]).collect() == []
+
+
 def test_exact_auc_of_flags_and_scores(spark):
     labels = [1, 1, 0, 0, 0, 0]
     df = spark.createDataFrame(
