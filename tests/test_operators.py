@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.arrays import nearest_squared_distance
 from cardwatch.functions.clock import day_period, hour_of_day
+from cardwatch.operators import neighbours
 from cardwatch.operators.clustering import assign_clusters, dbscan_flags, fit_kmeans
 from cardwatch.operators.evaluation import exact_auc, threshold_curve
 from cardwatch.operators.iforest import fit_isolation_forest
@@ -242,3 +243,17 @@ def test_isolation_forest_finds_planted_outliers(spark):
     assert np.allclose(out.score.to_numpy(), again.score.to_numpy())
     refit = fit_isolation_forest(df.repartition(5), "v", ["id"], n_trees=50, contamination=0.01, seed=1)
     assert np.allclose(refit.scores(x), model.scores(x))
+
+
+def test_dbscan_in_many_dimensions_with_small_boxes(spark, monkeypatch):
+    """Rare close pairs among far points, and a region too dense to divide."""
+    monkeypatch.setattr(neighbours, "GROUP_POINTS", 30)
+    monkeypatch.setattr(neighbours, "COMPARED_POINTS", 8)
+    rng = np.random.default_rng(8)
+    far = rng.normal(0, 1, (300, 12))
+    x = np.vstack([far, far[:60] + rng.normal(0, 0.06, (60, 12)), rng.normal(4, 0.1, (150, 12)), far[:5], far[:5]])
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)] + [(len(x), None)], "id long, v array<double>")
+    got = dbscan_flags(df, "id", "v", 0.5, 3).toPandas().sort_values("id")
+    core, noise = _brute_dbscan(x, 0.5, 3)
+    assert (got.is_core.to_numpy() == core).all() and (got.dbscan_anomaly.to_numpy() == noise).all()
+    assert 0 < core[:300].sum() < 300 and core[360:510].all()
