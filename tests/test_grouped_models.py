@@ -91,3 +91,13 @@ def test_rows_repeat_many_times(spark):
     df = spark.createDataFrame([(1, 0), (2, 1), (3, 9000)], "id long, n int")
     got = repeat_rows(df, F.col("n")).groupBy("id").agg(F.count("*").alias("n"), F.countDistinct("copy_no").alias("d"), F.max("copy_no").alias("m")).collect()
     assert sorted(map(tuple, got)) == [(2, 1, 1, 0), (3, 9000, 9000, 8999)]
+
+
+def test_groups_of_ordinary_size_are_not_copied_for_each_tree(spark, monkeypatch):
+    def copied(*_):
+        raise AssertionError("rows copied for each tree")
+
+    monkeypatch.setattr(keyed_iforest, "sample_trees", copied)
+    rows = spark.range(600).select((F.col("id") % 3).alias("g"), "id", F.array(F.sin("id"), F.cos(F.col("id") * 2)).alias("v"))
+    got = keyed_iforest.flag_by_group(rows, "g", "v", ["id"], F.col("g") + 5, n_trees=10).toPandas()
+    assert len(got) == 600 and got.groupby("g").is_anomaly.sum().between(1, 2).all()
