@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from cardwatch.operators.sampling import random_oversample
+from cardwatch.streaming import feed_stream
 from cardwatch.streaming.feed_stream import FeedIngest, run_anchor
 
 COLUMNS = ["Time", *[f"V{i}" for i in range(1, 29)], "Amount", "Class"]
@@ -61,3 +62,18 @@ def test_oversampling_is_exact_for_large_ids(spark):
     ids = spark.range(40).select((F.lit(1 << 60) + F.col("id")).alias("txn_id"), (F.col("id") < 7).cast("int").alias("Class"))
     counts = {r["Class"]: r["count"] for r in random_oversample(ids).groupBy("Class").count().collect()}
     assert counts == {0: 33, 1: 33}
+
+
+def test_the_log_is_read_only_after_a_restart(spark, scratch, monkeypatch):
+    ingest = FeedIngest("", f"{scratch}/out", "")
+    ingest.process(landed(spark, "a", 0, 10.0), 0)
+
+    def read(*_):
+        raise AssertionError("log read again")
+
+    monkeypatch.setattr(feed_stream, "read_or_empty", read)
+    ingest.process(landed(spark, "b", 1, 20.0), 1)
+    ingest.process(landed(spark, "a", 2, 10.0), 2)
+    monkeypatch.undo()
+    assert {r.file_name: r.batch_id for r in ingest.typed_rows(spark).collect()} == {"a": 0, "b": 1}
+    assert [(r.file_name, r.reason) for r in ingest.quarantine(spark).collect()] == [("a", "relanded")]
