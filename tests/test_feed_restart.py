@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from cardwatch.operators.sampling import random_oversample
+from cardwatch.sources import feed
 from cardwatch.streaming import feed_stream
 from cardwatch.streaming.feed_stream import FeedIngest, run_anchor
 
@@ -77,3 +78,31 @@ def test_the_log_is_read_only_after_a_restart(spark, scratch, monkeypatch):
     monkeypatch.undo()
     assert {r.file_name: r.batch_id for r in ingest.typed_rows(spark).collect()} == {"a": 0, "b": 1}
     assert [(r.file_name, r.reason) for r in ingest.quarantine(spark).collect()] == [("a", "relanded")]
+
+
+def test_the_log_of_files_needs_no_python_worker(spark, scratch, monkeypatch):
+    plans = {}
+    write = feed_stream.write_partition
+
+    def noted(df, path, **partition):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, **partition)
+
+    monkeypatch.setattr(feed_stream, "write_partition", noted)
+    ingest = FeedIngest("", f"{scratch}/out", "")
+    batch = landed(spark, "a", 0, 10.0)
+    ingest.process(batch, 0)
+    ingest.process(landed(spark, "a", 1, 10.0), 1)
+    assert "LocalRelation" in plans["files"] and "LocalRelation" in plans["quarantine"]
+    log = spark.read.parquet(ingest.log_path).orderBy("epoch").collect()
+    assert [(r.file_name, r.accepted, r.batch_id) for r in log] == [("a", True, 0), ("a", False, None)]
+    assert log[0].landed_at == batch.first().landed_at
+    assert ingest.quarantine(spark).first().landed_at == log[1].landed_at
+
+
+def test_quotes_around_fields_do_not_change_their_number(spark):
+    lines = spark.createDataFrame([('1,"2,5",3',), ("1,2,3\r",), ('"a"b,",c',), ("",)], "line string")
+    plain = feed.split_fields(F.col("line"), unquote=False)
+    rows = lines.select(feed.split_fields(F.col("line")).alias("fields"), F.size(plain).alias("n")).collect()
+    assert rows[0].fields == ["1", "2,5", "3"] and rows[1].fields == ["1", "2", "3"]
+    assert [r.n for r in rows] == [len(r.fields) for r in rows]
