@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cardwatch.llm.text import _LOWER, count_chunks, fold, read_table, sum_chunks, utf8_pieces
+from cardwatch.llm.text import _LOWER, CHUNK, count_chunks, fold, read_table, sum_chunks, utf8_pieces
 from cardwatch.session import broadcast_few
 
 GRAM_SIZES = (4, 5, 6, 7)
@@ -129,6 +129,22 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(few, texts["doc_id"] == few["label_doc"]).select("doc_id", "text", "toxic")
 
 
+def telling_slots(counts: np.ndarray, clean: int, bad: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots whose log-count ratio is clearly different from zero, and their ratios.
+
+    ``counts`` has the numbers of clean and of toxic texts with each slot. It is read in blocks,
+    so that no further array of its size is made."""
+    used, ratios = [], []
+    for at in range(0, counts.shape[1], CHUNK):
+        part = counts[:, at : at + CHUNK]
+        ratio = np.log((part[1] + 1) / (bad + 2)) - np.log((part[0] + 1) / (clean + 2))
+        errors = np.abs(ratio) / np.sqrt(1 / (part[1] + 1) + 1 / (part[0] + 1))
+        chosen = np.flatnonzero((errors >= LEAST_ERRORS) & (part.sum(axis=0) > 0))
+        used.append(chosen + at)
+        ratios.append(ratio[chosen])
+    return np.concatenate(used), np.concatenate(ratios)
+
+
 def fit_toxicity(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[np.ndarray, np.ndarray, float]:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1, null rows are left out).
 
@@ -137,19 +153,15 @@ def fit_toxicity(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[np.nd
     known = labelled.where(labelled["toxic"].isin(0, 1)).select(
         labelled["doc_id"], labelled["text"].alias("text"), labelled["toxic"].cast("int").alias("toxic")
     )
-    counts = sum_chunks(
-        known.select("text", "toxic").mapInArrow(_presence, "chunk int, counts binary"), 2 << BITS
-    ).reshape(2, -1)
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     clean, bad = sizes.get(0, 0), sizes.get(1, 0)
-    ratio = np.log((counts[1] + 1) / (bad + 2)) - np.log((counts[0] + 1) / (clean + 2))
-    errors = np.abs(ratio) / np.sqrt(1 / (counts[1] + 1) + 1 / (counts[0] + 1))
-    used = np.flatnonzero((errors >= LEAST_ERRORS) & (counts.sum(axis=0) > 0))
+    # Only the slots in use stay in memory while the regression is fitted.
+    used, scale = telling_slots(
+        sum_chunks(known.select("text", "toxic").mapInArrow(_presence, "chunk int, counts binary"), 2 << BITS).reshape(2, -1), clean, bad
+    )
     if not (clean and bad and len(used)):
         return used, np.zeros(len(used)), float(np.log((bad + 1) / (clean + 19)))
 
-    scale = ratio[used]
-
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _feature_index(used)
         for batch in batches:

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from cardwatch.llm import toxicity
 from cardwatch.llm.toxicity import document_toxicity, fit_toxicity, toxicity_scores
 from tests.llm.helpers import ODD_TEXTS, documents, fold
 
@@ -45,3 +46,13 @@ def test_no_labels_or_no_texts(spark):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     assert {r.predicted for r in toxicity_scores(docs, labels).collect()} == {0}
     assert toxicity_scores(docs.limit(0), labels.limit(0)).collect() == []
+
+
+def test_slots_are_chosen_in_blocks():
+    rng = np.random.default_rng(0)
+    counts = rng.poisson([[3.0], [2.0]], (2, 3 * toxicity.CHUNK)) ** 3
+    used, ratios = toxicity.telling_slots(counts, 900, 400)
+    ratio = np.log((counts[1] + 1) / 402) - np.log((counts[0] + 1) / 902)
+    errors = np.abs(ratio) / np.sqrt(1 / (counts[1] + 1) + 1 / (counts[0] + 1))
+    want = np.flatnonzero((errors >= toxicity.LEAST_ERRORS) & (counts.sum(axis=0) > 0))
+    assert len(want) and (used == want).all() and (ratios == ratio[want]).all()
