@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.sampling import random_oversample
 from cardwatch.sources import feed
@@ -54,6 +55,19 @@ def test_old_files_are_read_and_every_batch_is_reported(spark, scratch):
     assert ingest.typed_rows(spark).count() == 5
 
 
+def test_reports_are_not_read_again_during_the_run(spark, scratch, monkeypatch):
+    def read_again(_):
+        raise AssertionError("all kept reports were read")
+
+    monkeypatch.setattr(StreamingQuery, "recentProgress", property(read_again))
+    os.mkdir(f"{scratch}/landing")
+    for name in "ab":
+        with open(f"{scratch}/landing/{name}.csv", "w") as f:
+            f.write(",".join(COLUMNS))
+    ingest = FeedIngest(f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert [p["batchId"] for p in ingest.run(spark)] == [0, 1]
+
+
 def test_anchor_survives_a_restart(spark, scratch):
     first = run_anchor(f"{scratch}/sink")
     assert run_anchor(f"{scratch}/sink", dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)) == first
