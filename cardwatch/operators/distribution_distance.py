@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +14,27 @@ from cardwatch.session import cut_lineage
 RANGES = 64
 
 
-def _value_counts(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
-    """One row per key, column and distinct value, with its count; null and NaN are left out."""
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("value")) for c in cols]))
-    long = df.select(*keys, cells.alias("cell")).select(*keys, "cell.*").where(F.col("value").isNotNull())
-    return long.groupBy(*keys, "column_name", "value").agg(F.count("*").alias("n"))
+def _numbers(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
+    """``cols`` as doubles, with null for NaN and 0.0 for -0.0."""
+    return df.select(*keys, *[(nan_to_null(F.col(c).cast("double")) + F.lit(0.0)).alias(c) for c in cols])
+
+
+def _ranges(reference: DataFrame, cols: list[str]) -> Bucketizer:
+    """Cuts each column at quantiles of the reference; equal values share a range."""
+    quantiles = [i / RANGES for i in range(1, RANGES)]
+    # One row, so small at any size.
+    cuts = reference.agg(*[F.percentile_approx(c, quantiles, 20 * RANGES).alias(c) for c in cols]).first()
+    inner = [sorted({v for v in cuts[c] or [] if math.isfinite(v)}) or [0.0] for c in cols]
+    return Bucketizer(inputCols=cols, outputCols=[f"{c}__part" for c in cols], splitsArray=[[-math.inf, *i, math.inf] for i in inner], handleInvalid="keep")
+
+
+def _value_counts(df: DataFrame, ranges: Bucketizer, cols: list[str], keys: list[str]) -> DataFrame:
+    """One row per key, column and distinct value, with its count and range; null and NaN are left out."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__part").cast("int").alias("part"), F.col(c).alias("value")) for c in cols
+    ]))
+    long = ranges.transform(df).select(*keys, cells.alias("cell")).select(*keys, "cell.*").where(F.col("value").isNotNull())
+    return long.groupBy(*keys, "column_name", "part", "value").agg(F.count("*").alias("n"))
 
 
 def _running(n: Column, keys: list[str], order: str) -> Column:
@@ -30,17 +49,14 @@ def ks_distances(df: DataFrame, reference: DataFrame, cols: list[str], group: st
     quantiles, and running counts are taken within a range and shifted by the ranges below,
     so neither a column nor a large group is sorted in one task. Columns: the group,
     ``column_name``, ``n_batch``, ``n_history`` and ``distance`` (null without reference values)."""
-    known = cut_lineage(_value_counts(reference, cols, []))
-    own = _value_counts(df, cols, [group])
-    quantiles = [i / RANGES for i in range(1, RANGES)]
-    # One row per column, so small at any size.
-    cuts = known.groupBy("column_name").agg(F.array_distinct(F.percentile_approx("value", quantiles, 20 * RANGES)).alias("cuts"))
-    both = own.select(group, "column_name", "value", "n", F.lit(0).cast("long").alias("h")).unionByName(
-        known.select(F.lit(None).cast(own.schema[group].dataType).alias(group), "column_name", "value", F.lit(0).cast("long").alias("n"), F.col("n").alias("h"))
-    )
-    both = both.join(F.broadcast(cuts), "column_name", "left")
-    part = F.coalesce(F.size(F.filter("cuts", lambda c: c < F.col("value"))), F.lit(0))
-    both = cut_lineage(both.withColumn("part", F.when(F.col("cuts").isNull(), 0).otherwise(part)).drop("cuts"))
+    reference = _numbers(reference, cols, [])
+    ranges = _ranges(reference, cols)
+    known = _value_counts(reference, ranges, cols, [])
+    own = _value_counts(_numbers(df, cols, [group]), ranges, cols, [group])
+    place, none = ["column_name", "part", "value"], F.lit(0).cast("long")
+    both = cut_lineage(own.select(group, *place, "n", none.alias("h")).unionByName(
+        known.select(F.lit(None).cast(own.schema[group].dataType).alias(group), *place, none.alias("n"), F.col("n").alias("h"))
+    ))
 
     below = both.groupBy("column_name", "part").agg(F.sum("h").alias("in_part"))
     below = below.select(

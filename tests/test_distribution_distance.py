@@ -24,3 +24,12 @@ def test_no_reference_values_give_no_distance(spark):
     row = ks_distances(df, df.limit(0), ["v"], "g").first()
     assert (row.n_batch, row.n_history, row.distance) == (1, 0, None)
     assert ks_distances(df.limit(0), df, ["v"], "g").collect() == []
+
+
+def test_both_zeros_and_infinite_values_are_ordinary_values(spark):
+    inf = float("inf")
+    known = [-1.0] * 10 + [0.0] * 50 + [-0.0] * 50 + [2.0] * 10 + [inf, -inf]
+    own = [-0.0, 0.0, inf, 1.0]
+    df = spark.createDataFrame([(1, v) for v in own], "g long, v double")
+    row = ks_distances(df, spark.createDataFrame([(v,) for v in known], "v double"), ["v"], "g").first()
+    assert abs(row.distance - distance(own, known)) < 1e-12
